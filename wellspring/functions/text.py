@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 WHITE_SPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 _EDGE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-_LETTER_OR_OTHER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,22 +25,22 @@ def strip_edges(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+# A private-use character that report text never holds; it marks the spaces
+# inserted after each non-letter so they can be removed after ``initcap``.
+_RUN_MARK = "\ue000"
+
+
 def title_runs(c: Column | str) -> Column:
     """Upper-case the first letter of every maximal run of letters, lower-case the rest.
 
     Any non-letter (digit, punctuation, space, combining mark) ends a run, so
     ``Shell/SPDC`` becomes ``Shell/Spdc`` and ``2nd`` becomes ``2Nd``. ``initcap``
-    only restarts after spaces, hence the split into runs.
+    only restarts after spaces, so a marked space is inserted after every
+    run of non-letters, ``initcap`` runs, and the marked spaces are removed again. All
+    three steps are code-generated string functions.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_OR_OTHER_RUNS), 1)
-    titled = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.array_join(titled, "")
+    marked = F.regexp_replace(_col(c), r"(\P{L}+)", "$1" + _RUN_MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _RUN_MARK + " ", "")
 
 
 def clean_name(c: Column | str) -> Column:

@@ -67,6 +67,9 @@ def upsert(
     for name, expr in derived.items():
         merged = merged.withColumn(name, F.when(F.col("_apply"), expr()).otherwise(F.col(name)))
     merged = merged.withColumn("source", F.when(F.col("_apply"), F.lit(source)).otherwise(F.col("source")))
+    # Both the matched and the new rows come from this join: write it once to the
+    # checkpoint folder so the batch and the target are each read a single time.
+    merged = merged.checkpoint(eager=True)
     existing = merged.where(F.col("_t")).select(*columns)
     fresh = (
         merged.where(~F.col("_t"))

@@ -59,8 +59,11 @@ class CleanedSeries:
     classified: DataFrame
 
 
-def clean_series_lines(lines: DataFrame, ranges: dict[str, tuple[float, float]] = SERIES_RANGES) -> CleanedSeries:
+def clean_series_lines(lines: DataFrame, ranges: dict[str, tuple[float, float]] = SERIES_RANGES, checkpoint: bool = False) -> CleanedSeries:
+    """Kept rows, rejected lines and audit input; ``checkpoint`` parses once for several consumers."""
     classified = classify_lines(lines, ranges)
+    if checkpoint:
+        classified = classified.checkpoint(eager=True)
     candidates = classified.where(F.col("reason").isNull())
     kept = (
         candidates.groupBy("file_name", "period_date")

@@ -21,7 +21,7 @@ from wellspring.operators.stored_rows import constraint_violations, shut_in_both
 from wellspring.session import warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_table
+from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_raw, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +42,12 @@ def report(title: str, df: DataFrame) -> list[dict]:
 
 
 def run_parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, SERIES_ROWS)
+    rows = read_raw(spark, data_dir, SERIES_ROWS)
     return rows.select("line_id", "period", parse_period("period").alias("period_date"))
 
 
 def run_normalize_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = read_table(spark, data_dir, FIELD_REPORTS).select(
+    fields = read_raw(spark, data_dir, FIELD_REPORTS).select(
         F.lit("field_reports").alias("table_name"), "line_id", F.col("production_month").alias("month_text")
     )
     quotas = read_table(spark, data_dir, QUOTA_REPORTS).select(
@@ -58,7 +58,7 @@ def run_normalize_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id",
         F.col("production_kbd").alias("production_text"),
         coerce_numeric("production_kbd").alias("production_value"),
@@ -68,13 +68,13 @@ def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id", *[clean_name(c).alias(c) for c in ("field_name", "operator", "crude_grade")]
     )
 
 
 def run_clean_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id",
         clean_reason_staged("shut_in_reason").alias("staged_reason"),
         clean_reason_stored("shut_in_reason").alias("stored_reason"),
@@ -98,8 +98,8 @@ def clean_series_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
     Returns (kept rows, audit per file, rejected lines).
     """
-    cleaned = sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS))
-    kept = cleaned.kept.orderBy("file_name", "period")
+    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS), checkpoint=True)
+    kept = cleaned.kept.checkpoint(eager=True)
     _table(spark, data_dir, "clean_series", "csv").commit(
         kept.repartition("file_name").sortWithinPartitions("file_name", "period"), partition_by=["file_name"], csv_options=write_csv_options()
     )
@@ -110,33 +110,33 @@ def clean_series_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def run_clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, _, _ = clean_series_job(spark, data_dir)
-    return kept
+    return kept.orderBy("file_name", "period")
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS))
+    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS))
     return sc.cleaning_audit(cleaned)
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected series lines with their first failure, as returned beside the audit."""
-    return sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS)).rejected
+    return sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS)).rejected
 
 
 def run_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.series_profile(sc.clean_series(read_table(spark, data_dir, SERIES_ROWS)))
+    return sc.series_profile(sc.clean_series(read_raw(spark, data_dir, SERIES_ROWS)))
 
 
 # --- field and quota reports ---------------------------------------------------------------
 
 
 def clean_fields_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.clean_fields(read_table(spark, data_dir, FIELD_REPORTS))
+    return fc.clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))
 
 
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headered clean field file as a new version and report the field summary."""
-    clean = clean_fields_plan(spark, data_dir)
+    clean = clean_fields_plan(spark, data_dir).checkpoint(eager=True)
     _table(spark, data_dir, "clean_fields", "csv").commit(clean, csv_options=write_csv_options())
     report("field summary", fc.field_summary(clean))
     return clean
@@ -148,9 +148,9 @@ def run_clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped lines, also written to the field quarantine table."""
-    rejects = fc.field_rejects(read_table(spark, data_dir, FIELD_REPORTS))
-    _table(spark, data_dir, "field_quarantine").commit(rejects)
-    return rejects
+    quarantine = _table(spark, data_dir, "field_quarantine")
+    quarantine.commit(fc.field_rejects(read_raw(spark, data_dir, FIELD_REPORTS)))
+    return quarantine.read()
 
 
 def run_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, na
 from wellspring.session import warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, read_table, table_path
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, read_raw, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -174,7 +174,7 @@ def load_fields(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | N
 
 
 def _series_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series_lines(read_table(spark, data_dir, SERIES_ROWS)).kept
+    return clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS)).kept
 
 
 def run_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored field table after the load; unchanged when the batch breaks a constraint."""
     table = _field_table(spark, data_dir, "load_fields")
     try:
-        return load_fields(table, clean_fields(read_table(spark, data_dir, FIELD_REPORTS)))
+        return load_fields(table, clean_fields(read_raw(spark, data_dir, FIELD_REPORTS)))
     except ConstraintViolation as refused:
         log.warning("%s", refused)
         return table.read()
@@ -212,7 +212,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
         ("brent_prices", lambda: load_prices(tables["brent_prices"], _series_kept(spark, data_dir))),
         ("national_production", lambda: load_national(tables["national_production"], _series_kept(spark, data_dir))),
         ("opec_quotas", lambda: load_quotas(tables["opec_quotas"], clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS)))),
-        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_table(spark, data_dir, FIELD_REPORTS)))),
+        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_raw(spark, data_dir, FIELD_REPORTS)))),
     ]
     for name, step in steps:
         try:
@@ -239,7 +239,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed batch into the stored field table (no constraint gate) and write a new snapshot."""
     table = _field_table(spark, data_dir, "upsert_fields")
-    typed = typed_field_rows(clean_fields(read_table(spark, data_dir, FIELD_REPORTS)))
+    typed = typed_field_rows(clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))).checkpoint(eager=True)
     merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), now_utc())
     table.commit(merged, watermark=table.latest().watermark, note="upsert")
     return table.read()
@@ -249,7 +249,7 @@ INSERT_DEFAULTS_LOAD_TS = dt.datetime(2027, 1, 1)
 
 
 def run_insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_fields(read_table(spark, data_dir, FIELD_REPORTS))
+    clean = clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))
     return key_defaults(clean, read_table(spark, data_dir, FIELD_STORE), INSERT_DEFAULTS_LOAD_TS)
 
 
@@ -279,7 +279,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
 def run_incremental_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _field_table(spark, data_dir, "incremental_field_load")
     quarantine = job_table(spark, data_dir, "incremental_field_load", "field_quarantine")
-    return incremental_field_load(table, read_table(spark, data_dir, FIELD_REPORTS), quarantine)
+    return incremental_field_load(table, read_raw(spark, data_dir, FIELD_REPORTS), quarantine)
 
 
 def api_series_lines(landed: DataFrame) -> DataFrame:
@@ -298,7 +298,7 @@ def api_series_lines(landed: DataFrame) -> DataFrame:
 
 def api_series_to_store(spark: SparkSession, data_dir: str, job: str = "api_series_to_store") -> DataFrame:
     """Clean the landed price and production series, store them by month and report the audit."""
-    landed = land_series_payloads(read_table(spark, data_dir, SERIES_PAYLOADS), keep_order=True)
+    landed = land_series_payloads(read_raw(spark, data_dir, SERIES_PAYLOADS), keep_order=True)
     lines = api_series_lines(landed)
     keys = lines.select("file_name", "series_key").distinct()
     cleaned = clean_series_lines(lines.drop("series_key"))

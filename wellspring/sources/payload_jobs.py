@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspring.session import warehouse_path
 from wellspring.sources.payloads import json_series_extract, land_series_payloads, parse_payloads, payload_errors, series_select
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import SERIES_PAYLOADS, read_table
+from wellspring.sources.tables import SERIES_PAYLOADS, read_raw, read_table
 
 # The crude-production series of one country, from the first month of 2010.
 SELECT_COUNTRY = "QNA"
@@ -17,7 +17,7 @@ SELECT_START = "2010-01"
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SERIES_PAYLOADS)
+    return read_raw(spark, data_dir, SERIES_PAYLOADS)
 
 
 def error_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,9 @@ def run_land_series_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_path(spark, data_dir)
     landed = land_series_payloads(_payloads(spark, data_dir))
     SnapshotTable(spark, wh, "payload_rejects").commit(error_payloads(spark, data_dir))
-    SnapshotTable(spark, wh, "landed_payloads").commit(landed)
-    return landed
+    table = SnapshotTable(spark, wh, "landed_payloads")
+    table.commit(landed)
+    return table.read()
 
 
 def run_series_select(spark: SparkSession, data_dir: str) -> DataFrame:
