@@ -44,20 +44,29 @@ def latest_delivery_values(kept: DataFrame, key_cols: list[str]) -> DataFrame:
     )
 
 
+def latest_series_values(kept: DataFrame) -> DataFrame:
+    """Per series and month, the last delivered value; the price and national tables are cut from it.
+
+    Both tables filter this one aggregate, so a plan that needs both shares
+    the shuffles below it instead of cleaning the files twice.
+    """
+    return latest_delivery_values(kept, ["series_id"])
+
+
 def price_batch(kept: DataFrame, series_id: str = BENCHMARK_SERIES) -> DataFrame:
     """price_date and price_usd (2 places) from the last delivery of each month."""
-    rows = latest_delivery_values(kept.where(F.col("series_id") == series_id), [])
+    rows = latest_series_values(kept).where(F.col("series_id") == series_id)
     return rows.select(F.col("period").alias("price_date"), to_decimal("value", 10, 2).alias("price_usd"), "value")
 
 
 def national_batch(kept: DataFrame) -> DataFrame:
     """country_code, production_month and production_kbd (2 places) from every PR.<cc>.M series."""
-    rows = kept.where(F.col("series_id").rlike(NATIONAL_PATTERN)).withColumn(
-        "country_code", F.regexp_extract("series_id", NATIONAL_PATTERN, 1)
-    )
-    latest = latest_delivery_values(rows, ["country_code"])
-    return latest.select(
-        "country_code", F.col("period").alias("production_month"), to_decimal("value", 10, 2).alias("production_kbd"), "value"
+    rows = latest_series_values(kept).where(F.col("series_id").rlike(NATIONAL_PATTERN))
+    return rows.select(
+        F.regexp_extract("series_id", NATIONAL_PATTERN, 1).alias("country_code"),
+        F.col("period").alias("production_month"),
+        to_decimal("value", 10, 2).alias("production_kbd"),
+        "value",
     )
 
 
