@@ -1,6 +1,6 @@
 """Query name to runner, for tests that drive the library the way users do."""
 
-from wellspring.plans import cleaning_jobs, field_views, loads, reports, series_views
+from wellspring.plans import cleaning_jobs, field_views, loads, operator_views, reports, series_views
 from wellspring.sources import payload_jobs
 
 RUNNERS = {
@@ -41,4 +41,6 @@ RUNNERS = {
     "monthly_production_price": series_views.run_monthly_production_price,
     "quota_compliance": series_views.run_quota_compliance,
     "price_production_rolling": series_views.run_price_production_rolling,
+    "operator_share_monthly": operator_views.run_operator_share_monthly,
+    "report_lateness": operator_views.run_report_lateness,
 }

@@ -135,3 +135,28 @@ def test_fields_reporting_estimate_is_close(spark, sf001):
     approx = {r["production_month"]: r["fields_reporting_approx"] for r in field_views.fields_reporting_approx(store).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_report_lateness_matches_exact_quantiles(spark, sf001):
+    import numpy as np
+    import pandas as pd
+
+    from registry import RUNNERS
+    from wellspring.functions import clean_name, normalize_month
+
+    got = {r["operator"]: r for r in RUNNERS["report_lateness"](spark, sf001).collect()}
+    lines = spark.read.parquet(f"{sf001}/field_reports.parquet")
+    pdf = lines.select(clean_name("operator").alias("operator"), normalize_month("production_month").alias("m"), "received_at").toPandas()
+    pdf = pdf.dropna(subset=["m"])
+    received, month = pd.to_datetime(pdf["received_at"]), pd.to_datetime(pdf["m"])
+    pdf["lag"] = (received.dt.year * 12 + received.dt.month) - (month.dt.year * 12 + month.dt.month)
+    assert len(got) == pdf["operator"].nunique(dropna=False)
+    for op, g in pdf.groupby("operator", dropna=False):
+        row = got[None if pd.isna(op) else op]
+        lags = np.sort(g["lag"].to_numpy())
+        assert row["lines"] == len(lags) and row["max_lag_months"] == lags.max() and row["late_lines"] == (lags > 2).sum()
+        # the sketch returns an observed value whose rank is within 1/10000 of the requested one
+        for q, col in ((0.5, "median_lag_months"), (0.9, "p90_lag_months")):
+            above = np.searchsorted(lags, row[col], side="right") / len(lags)
+            below = np.searchsorted(lags, row[col], side="left") / len(lags)
+            assert below - 1e-4 - 1 / len(lags) <= q <= above + 1e-4, (op, q)

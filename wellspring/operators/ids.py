@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspring.session import checkpointed
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -17,11 +19,8 @@ def assign_dense_ids(keys: DataFrame, key_cols: list[str], base: int, id_col: st
     broadcast back. The ranked keys are checkpointed to the shared checkpoint
     folder so both uses see the same partitioning.
     """
-    ranked = (
-        keys.repartitionByRange(*key_cols)
-        .sortWithinPartitions(*key_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ranked = checkpointed(
+        keys.repartitionByRange(*key_cols).sortWithinPartitions(*key_cols).withColumn("_mid", F.monotonically_increasing_id())
     )
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.session import checkpointed
+
 from wellspring.operators.ids import assign_dense_ids, max_id
 
 
@@ -69,7 +71,7 @@ def upsert(
     merged = merged.withColumn("source", F.when(F.col("_apply"), F.lit(source)).otherwise(F.col("source")))
     # Both the matched and the new rows come from this join: write it once to the
     # checkpoint folder so the batch and the target are each read a single time.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     existing = merged.where(F.col("_t")).select(*columns)
     fresh = (
         merged.where(~F.col("_t"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.session import checkpointed
+
 from wellspring.functions.dates import parse_period
 from wellspring.functions.numeric import numeric_value
 
@@ -63,7 +65,7 @@ def clean_series_lines(lines: DataFrame, ranges: dict[str, tuple[float, float]]
     """Kept rows, rejected lines and audit input; ``checkpoint`` parses once for several consumers."""
     classified = classify_lines(lines, ranges)
     if checkpoint:
-        classified = classified.checkpoint(eager=True)
+        classified = checkpointed(classified)
     candidates = classified.where(F.col("reason").isNull())
     kept = (
         candidates.groupBy("file_name", "period_date")

@@ -18,7 +18,7 @@ from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import REQUIRED_COLUMNS, missing_columns, normalize_headers
 from wellspring.operators.stored_rows import constraint_violations, shut_in_both, typed_field_rows, typed_tables
-from wellspring.session import warehouse_path
+from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
 from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_raw, read_table
@@ -99,7 +99,7 @@ def clean_series_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     Returns (kept rows, audit per file, rejected lines).
     """
     cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS), checkpoint=True)
-    kept = cleaned.kept.checkpoint(eager=True)
+    kept = checkpointed(cleaned.kept)
     _table(spark, data_dir, "clean_series", "csv").commit(
         kept.repartition("file_name").sortWithinPartitions("file_name", "period"), partition_by=["file_name"], csv_options=write_csv_options()
     )
@@ -136,7 +136,7 @@ def clean_fields_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headered clean field file as a new version and report the field summary."""
-    clean = clean_fields_plan(spark, data_dir).checkpoint(eager=True)
+    clean = checkpointed(clean_fields_plan(spark, data_dir))
     _table(spark, data_dir, "clean_fields", "csv").commit(clean, csv_options=write_csv_options())
     report("field summary", fc.field_summary(clean))
     return clean

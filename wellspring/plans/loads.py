@@ -32,7 +32,7 @@ from wellspring.operators.stored_rows import (
     typed_field_rows,
 )
 from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, national_batch, price_batch, quota_batch
-from wellspring.session import warehouse_path
+from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
 from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, read_raw, read_table, table_path
@@ -163,7 +163,7 @@ def merge_fields(target: DataFrame, winners: DataFrame, load_ts: dt.datetime, or
 
 def load_fields(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Constraint check, then upsert, as one unit: any violation raises and nothing is written."""
-    typed = typed_field_rows(clean).checkpoint(eager=True)
+    typed = checkpointed(typed_field_rows(clean))
     raise_on_violations(constraint_violations(typed), table.name)
     merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), load_ts or now_utc())
     table.commit(merged, watermark=table.latest().watermark, note="field load")
@@ -239,7 +239,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed batch into the stored field table (no constraint gate) and write a new snapshot."""
     table = _field_table(spark, data_dir, "upsert_fields")
-    typed = typed_field_rows(clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))).checkpoint(eager=True)
+    typed = checkpointed(typed_field_rows(clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))))
     merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), now_utc())
     table.commit(merged, watermark=table.latest().watermark, note="upsert")
     return table.read()
@@ -267,7 +267,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
     arrived = lines.agg(F.max("received_at").alias("w")).first()["w"]
     if arrived is None:
         return table.read()
-    typed = typed_field_rows(clean_fields(lines)).checkpoint(eager=True)
+    typed = checkpointed(typed_field_rows(clean_fields(lines)))
     flagged = constraint_violations(typed)
     quarantine.commit(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")

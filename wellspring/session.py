@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,26 +28,39 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: the session's checkpoint directory.
+    """The shared folder for stored tables: the folder named by ``spark.checkpoint.dir``.
 
-    On a local master with no checkpoint directory configured, a fresh local
-    folder is created and registered; a cluster must name a shared folder.
+    The configured folder is used as is, so stored tables outlive one
+    application (Spark's own checkpoints go to a per-application subfolder).
+    Without that setting, a checkpoint directory set on the context is used.
+    On a local master with neither, a fresh local folder is created and
+    registered; a cluster must name a shared folder.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
-    folder = tempfile.mkdtemp(prefix="wellspring-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wellspring-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several writes or aggregations, so the input
+    is read and parsed once; the files survive the loss of any executor.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_path(spark: SparkSession, data_dir: str) -> str:
     """Folder holding the stored tables derived from one input data folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

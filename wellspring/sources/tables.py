@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellspring.session import checkpointed
+
 FIELD_REPORTS = "field_reports"
 FIELD_STORE = "field_store"
 QUOTA_REPORTS = "quota_reports"
@@ -33,7 +35,7 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores).checkpoint(eager=True)
+    return checkpointed(df.repartition(cores))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellspring.session import checkpointed
+
 from wellspring.sources.payloads import LANDED_COLUMNS, newest_valid_fetch, parse_payloads, payload_errors, payload_records
 from wellspring.sources.snapshots import SnapshotTable
 
@@ -22,7 +24,7 @@ def apply_payload_batch(landed: SnapshotTable, rejects: SnapshotTable, payloads:
     last = landed.latest()
     if last is not None and last.stream_batch is not None and last.stream_batch >= batch_id:
         return
-    parsed = parse_payloads(payloads).checkpoint(eager=True)
+    parsed = checkpointed(parse_payloads(payloads))
     rejects.commit(payload_errors(parsed), stream_batch=batch_id, note="rejected payloads")
     newest = newest_valid_fetch(parsed).join(parsed.select("payload_id", "fetched_at"), "payload_id")
     incoming = payload_records(parsed).join(newest.select("request_key", "payload_id"), ["request_key", "payload_id"], "left_semi")
