@@ -112,3 +112,23 @@ def test_incremental_load_reads_only_new_lines_and_reruns_clean(spark):
     version = table.latest().version
     loads.incremental_field_load(table, reports, quarantine)
     assert table.latest().version == version
+
+
+def test_load_all_skips_an_absent_dataset(spark, sf0001):
+    import os
+    import shutil
+
+    folder = tempfile.mkdtemp(prefix="wellspring-partial-", dir="/tmp")
+    for t in ["series_rows", "field_store"]:
+        shutil.copy(os.path.join(sf0001, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    counts = {r["table_name"]: r["row_count"] for r in loads.run_load_all(spark, folder).collect()}
+    assert counts["opec_quotas"] == 0 and counts["brent_prices"] > 0
+    assert counts["production_by_field"] == spark.read.parquet(os.path.join(folder, "field_store.parquet")).count()
+
+
+def test_views_register_by_name(spark, sf0001):
+    from wellspring.plans.catalog import load_view, register_views
+
+    names = register_views(spark, sf0001)
+    assert load_view(spark, "v_national_shut_in_monthly").count() == spark.sql("SELECT * FROM v_national_shut_in_monthly").count() > 0
+    assert len(names) == 6

@@ -68,7 +68,7 @@ def test_upsert_matches_a_brute_force_merge(spark, sf001):
     typed = cleaning_jobs.run_typed_tables(spark, sf001).toPandas()
     merged = loads.run_upsert_fields(spark, sf001).toPandas()
     key = ["production_month", "field_name"]
-    winners = typed.sort_values("line_id").groupby(key, as_index=False).last() if False else typed.sort_values("line_id").drop_duplicates(key, keep="last")
+    winners = typed.sort_values("line_id").drop_duplicates(key, keep="last")
     expected = {tuple(r[k] for k in key): r for _, r in store.iterrows()}
     for _, w in winners.iterrows():
         k = (w["production_month"], w["field_name"])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -35,7 +34,7 @@ from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, na
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, read_raw, read_table, table_path
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_raw, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +134,12 @@ def load_quotas(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | N
 def seeded_field_table(table: SnapshotTable, store_path: str) -> SnapshotTable:
     """Register the existing stored field table as version 0, with its last load time as watermark."""
     if table.latest() is None:
-        store = table.spark.read.parquet(store_path)
+        store = first_available([lambda: table.spark.read.parquet(store_path)])
+        if store is None:
+            from wellspring.operators.stored_rows import FIELD_STORE_SCHEMA
+
+            table.commit(table.spark.createDataFrame([], FIELD_STORE_SCHEMA), note="empty start: no stored field table")
+            return table
         watermark = store.agg(F.max("created_at").alias("w")).first()["w"]
         table.seed(store_path, watermark=watermark)
     return table
@@ -214,15 +218,15 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
         ("opec_quotas", lambda: load_quotas(tables["opec_quotas"], clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS)))),
         ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_raw(spark, data_dir, FIELD_REPORTS)))),
     ]
+    inputs = {"brent_prices": SERIES_ROWS, "national_production": SERIES_ROWS, "opec_quotas": QUOTA_REPORTS, "production_by_field": FIELD_REPORTS}
     for name, step in steps:
+        if first_available([lambda t=inputs[name]: read_table(spark, data_dir, t)]) is None:
+            log.warning("skipping %s: its input is absent", name)
+            continue
         try:
             step()
         except ConstraintViolation as refused:
             log.warning("%s", refused)
-        except AnalysisException as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            log.warning("skipping %s: its input is absent", name)
     counts = []
     for name in TABLE_NAMES:
         current = tables[name].read()

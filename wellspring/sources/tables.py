@@ -41,3 +41,23 @@ def spread(df: DataFrame) -> DataFrame:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw report table, spread over the cores for row-wise parsing."""
     return spread(read_table(spark, data_dir, name))
+
+
+def first_available(readers: list) -> DataFrame | None:
+    """The first source that exists, trying each reader in turn; None when all are absent.
+
+    Each reader is a zero-argument callable returning a DataFrame, e.g. a clean
+    file, then the raw file it came from. A missing path is the only failure
+    that moves on to the next reader.
+    """
+    from pyspark.errors import AnalysisException
+
+    for reader in readers:
+        try:
+            df = reader()
+            df.schema  # resolves the path
+            return df
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+                raise
+    return None
