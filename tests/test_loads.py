@@ -7,7 +7,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from wellspring.operators.field_cleaning import clean_fields
 from wellspring.operators.stored_rows import ConstraintViolation

@@ -24,6 +24,8 @@ def _payload(records):
 def test_payload_errors_and_value_kinds(spark):
     import datetime as dt
 
+    # made-up API responses, including a deliberately cut-off body
+
     t = dt.datetime(2020, 1, 1)
     rows = [
         (1, "seriesid", "PX.B1.M", "2010-01", t, 200, _payload([{"period": "2010-02", "value": 44.5}, {"period": "2010-01", "value": "45.1"},

@@ -21,7 +21,6 @@ from wellspring.operators.series_cleaning import clean_series_lines, cleaning_au
 from wellspring.operators.stored_rows import (
     FIELD_KEY,
     FIELD_SOURCE,
-    FIELD_STORE_COLUMNS,
     FIELD_UPDATE_COLUMNS,
     ConstraintViolation,
     constraint_violations,

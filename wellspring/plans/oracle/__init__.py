@@ -36,7 +36,10 @@ def _ymd(y: str, m: str, d: str) -> str:
 def _month(t: str) -> str:
     """``t`` must already be stripped. Each form: regex, then year, month, day group (0 = day 1)."""
     names = "[" + ", ".join(f"'{n}'" for n in MONTHS + ABBREVIATIONS) + "]"
-    by_name = lambda g: f"(((list_position({names}, lower(regexp_extract({t}, '{{pat}}', {g}))) - 1) % 12) + 1)"
+
+    def by_name(pat: str, group: int) -> str:
+        return f"(((list_position({names}, lower(regexp_extract({t}, '{pat}', {group}))) - 1) % 12) + 1)"
+
     forms = [
         (r"^(\d{4})-(\d{1,2})$", 1, 2, None, False),
         (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1, 2, 3, False),
@@ -54,7 +57,7 @@ def _month(t: str) -> str:
     for pat, yg, mg, dg, named in forms:
         y = f"regexp_extract({t}, '{pat}', {yg})"
         if named:
-            m = by_name(mg).replace("{pat}", pat)
+            m = by_name(pat, mg)
             # a name must be a full month name or its three-letter abbreviation
             guard = f" AND list_position({names}, lower(regexp_extract({t}, '{pat}', {mg}))) IS NOT NULL"
             if "[A-Za-z]{3}" not in pat:

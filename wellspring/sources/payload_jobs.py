@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspring.session import warehouse_path
 from wellspring.sources.payloads import json_series_extract, land_series_payloads, parse_payloads, payload_errors, series_select
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import SERIES_PAYLOADS, read_raw, read_table
+from wellspring.sources.tables import SERIES_PAYLOADS, read_raw
 
 # The crude-production series of one country, from the first month of 2010.
 SELECT_COUNTRY = "QNA"
