@@ -30,6 +30,25 @@ def last_per_key(batch: DataFrame, key_cols: list[str], order_col: str) -> DataF
     )
 
 
+# Largest number of distinct pruning values (e.g. months) used to split the target.
+PRUNE_VALUE_LIMIT = 10_000
+
+
+def split_by_touched(target: DataFrame, winners: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+    """Split the target into rows whose ``column`` value the batch touches, and the rest.
+
+    The distinct values are counted first and used as an ``IN`` filter (which
+    also reaches the Parquet scan) only under ``PRUNE_VALUE_LIMIT``; beyond it
+    the whole target joins as usual.
+    """
+    touched = winners.select(column).distinct()
+    if touched.count() > PRUNE_VALUE_LIMIT:
+        return target, None
+    values = [r[0] for r in touched.collect()]
+    inside = F.col(column).isin(values)
+    return target.where(inside), target.where(~inside | F.col(column).isNull())
+
+
 def upsert(
     target: DataFrame,
     winners: DataFrame,
@@ -40,6 +59,7 @@ def upsert(
     load_ts: dt.datetime,
     derived: dict[str, Callable[[], Column]] | None = None,
     order_col: str | None = None,
+    prune_on: str | None = None,
 ) -> DataFrame:
     """Merge ``winners`` (unique on ``key_cols``) into ``target``; returns target's columns.
 
@@ -48,11 +68,18 @@ def upsert(
     (such as shut-in) from the merged values of changed rows. With ``order_col``
     (held by both sides) an update applies only when the batch row is later than
     the stored one, which makes the result independent of batch boundaries.
+    With ``prune_on`` (a key column such as the month) only stored rows whose
+    value occurs in the batch take part in the join; the rest pass through
+    without a shuffle.
     """
+    base_id = max_id(target)
     derived = derived or {}
     columns = target.columns
     tracked = [order_col] if order_col else []
     b = winners.select(*key_cols, *update_cols, *tracked).withColumn("_b", F.lit(True))
+    untouched = None
+    if prune_on:
+        target, untouched = split_by_touched(target, winners, prune_on)
     t = target.withColumn("_t", F.lit(True))
     j = t.alias("t").join(b.alias("b"), key_cols, "full_outer")
     has_t = F.coalesce(F.col("t._t"), F.lit(False))
@@ -78,5 +105,6 @@ def upsert(
         .drop("id", "_t", "_apply")
         .withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz"))
     )
-    fresh = assign_dense_ids(fresh, key_cols, max_id(target)).select(*columns)
-    return existing.unionByName(fresh)
+    fresh = assign_dense_ids(fresh, key_cols, base_id).select(*columns)
+    merged_rows = existing.unionByName(fresh)
+    return merged_rows if untouched is None else merged_rows.unionByName(untouched.select(*columns))

@@ -161,6 +161,7 @@ def merge_fields(target: DataFrame, winners: DataFrame, load_ts: dt.datetime, or
         load_ts=load_ts,
         derived={"shut_in_kbd": lambda: stored_shut_in(F.col("nameplate_kbd"), F.col("production_kbd"))},
         order_col=order_col,
+        prune_on="production_month",
     )
 
 
