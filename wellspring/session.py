@@ -61,7 +61,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Version of the stored-table layout; a new layout starts new tables instead of merging into old ones.
+WAREHOUSE_LAYOUT = "layout1"
+
+
 def warehouse_path(spark: SparkSession, data_dir: str) -> str:
     """Folder holding the stored tables derived from one input data folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/wellspring/{tag}"
+    return f"{storage_root(spark)}/wellspring/{WAREHOUSE_LAYOUT}/{tag}"
