@@ -111,3 +111,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = field_views.national_shut_in_monthly(store.coalesce(1)).toPandas()
     many = field_views.national_shut_in_monthly(store.repartition(13)).toPandas()
     assert not compare(one, many, list(one.columns))
+
+
+def test_csv_scan_tokens_order_and_missing_file(spark):
+    import tempfile
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from wellspring.sources.csv_files import csv_scan
+
+    folder = tempfile.mkdtemp(prefix="wellspring-csv-", dir="/tmp")
+    # a made-up report file with padded cells and missing-value tokens
+    with open(f"{folder}/report.csv", "w") as f:
+        f.write('line_id,field_name,production_kbd\n3," Bonny ",NA\n1,,n/a\n2,"Qua",12.5\n4,null,"#N/A"\n5,na,NaN\n')
+    rows = csv_scan(spark, f"{folder}/report.csv", with_order=True).orderBy("input_order").collect()
+    assert [r["line_id"] for r in rows] == [3, 1, 2, 4, 5]
+    assert [(r["field_name"], r["production_kbd"]) for r in rows] == [(" Bonny ", None), (None, None), ("Qua", "12.5"), (None, None), ("na", None)]
+    with pytest.raises(AnalysisException):
+        csv_scan(spark, f"{folder}/absent.csv")
