@@ -37,14 +37,14 @@ PRUNE_VALUE_LIMIT = 10_000
 def split_by_touched(target: DataFrame, winners: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
     """Split the target into rows whose ``column`` value the batch touches, and the rest.
 
-    The distinct values are counted first and used as an ``IN`` filter (which
-    also reaches the Parquet scan) only under ``PRUNE_VALUE_LIMIT``; beyond it
-    the whole target joins as usual.
+    At most ``PRUNE_VALUE_LIMIT + 1`` distinct values are fetched; under the
+    limit they become an ``IN`` filter (which also reaches the Parquet scan),
+    beyond it the whole target joins as usual.
     """
-    touched = winners.select(column).distinct()
-    if touched.count() > PRUNE_VALUE_LIMIT:
+    touched = winners.select(column).distinct().limit(PRUNE_VALUE_LIMIT + 1).collect()
+    if len(touched) > PRUNE_VALUE_LIMIT:
         return target, None
-    values = [r[0] for r in touched.collect()]
+    values = [r[0] for r in touched]
     inside = F.col(column).isin(values)
     return target.where(inside), target.where(~inside | F.col(column).isNull())
 
