@@ -43,4 +43,5 @@ RUNNERS = {
     "price_production_rolling": series_views.run_price_production_rolling,
     "operator_share_monthly": operator_views.run_operator_share_monthly,
     "report_lateness": operator_views.run_report_lateness,
+    "quota_headroom": series_views.run_quota_headroom,
 }

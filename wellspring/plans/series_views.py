@@ -119,6 +119,27 @@ def quota_compliance(quotas: DataFrame, national: DataFrame) -> DataFrame:
     )
 
 
+def quota_headroom(quotas: DataFrame, national: DataFrame) -> DataFrame:
+    """Quota minus reported national production per country and month, with a running count of months over quota.
+
+    The running count is a window per country in month order; a country has
+    at most one row per month, so each window partition stays small.
+    """
+    n = national.select("country_code", F.col("production_month").alias("quota_month"), F.col("production_kbd").alias("eia_production_kbd"))
+    joined = quotas.select("country_code", "quota_month", "quota_kbd").join(n, ["country_code", "quota_month"], "left")
+    over = F.coalesce(F.col("eia_production_kbd") > F.col("quota_kbd"), F.lit(False))
+    running = Window.partitionBy("country_code").orderBy("quota_month").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(
+        "country_code",
+        "quota_month",
+        "quota_kbd",
+        "eia_production_kbd",
+        (F.col("quota_kbd") - F.col("eia_production_kbd")).cast(DecimalType(11, 2)).alias("headroom_kbd"),
+        over.alias("over_quota"),
+        F.sum(over.cast("int")).over(running).cast("bigint").alias("months_over_quota"),
+    )
+
+
 def _pair_sums(x: Column, y: Column) -> list[Column]:
     return [F.count(F.lit(1)), F.sum(x), F.sum(y), F.sum(x * y), F.sum(x * x), F.sum(y * y)]
 
@@ -183,6 +204,10 @@ def run_quota_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota_compliance(quota_table(spark, data_dir), national_table(spark, data_dir))
 
 
+def run_quota_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quota_headroom(quota_table(spark, data_dir), national_table(spark, data_dir))
+
+
 def run_price_production_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_production_rolling(run_monthly_production_price(spark, data_dir))
 
