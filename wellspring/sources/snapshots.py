@@ -53,6 +53,7 @@ class SnapshotTable:
         self.path = f"{warehouse.rstrip('/')}/{name}"
         self.log_path = f"{self.path}/_commits"
         self.file_format = file_format
+        self._known: Commit | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -63,6 +64,10 @@ class SnapshotTable:
             raise
 
     def latest(self) -> Commit | None:
+        """The latest committed version. It is read from the log once, then kept current by this
+        object's own commits (one writer per table)."""
+        if self._known is not None:
+            return self._known
         log = self._log()
         if log is None:
             return None
@@ -70,7 +75,8 @@ class SnapshotTable:
         if row is None or row["c"] is None:
             return None
         c = row["c"]
-        return Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"])
+        self._known = Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"])
+        return self._known
 
     def read(self) -> DataFrame | None:
         commit = self.latest()
@@ -120,4 +126,5 @@ class SnapshotTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(version, path, file_format, now, watermark, stream_batch, note)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return Commit(version, path, file_format, watermark, stream_batch)
+        self._known = Commit(version, path, file_format, watermark, stream_batch)
+        return self._known
