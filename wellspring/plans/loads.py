@@ -273,7 +273,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
         return table.read()
     typed = checkpointed(typed_field_rows(clean_fields(lines)))
     flagged = constraint_violations(typed)
-    quarantine.commit(flagged, watermark=arrived, note="flagged report lines")
+    quarantine.append(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")
     merged = merge_fields(table.read(), field_winners(accepted).drop("line_id"), load_ts or now_utc())
     table.commit(merged, watermark=arrived, note="incremental field load")

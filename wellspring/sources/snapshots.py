@@ -122,6 +122,16 @@ class SnapshotTable:
             writer.mode("errorifexists").parquet(folder)
         return self._record(version, folder, self.file_format, watermark, stream_batch, note)
 
+    def append(self, df: DataFrame, *, stream_batch: int | None = None, watermark: dt.datetime | None = None, note: str | None = None) -> Commit:
+        """A new version holding the current rows plus ``df``, without repeated rows.
+
+        Used for quarantines, which accumulate across loads and micro-batches;
+        appending the same rows twice (a replayed batch) changes nothing.
+        """
+        current = self.read()
+        rows = df if current is None else current.unionByName(df)
+        return self.commit(rows.distinct(), stream_batch=stream_batch, watermark=watermark, note=note)
+
     def _record(self, version, path, file_format, watermark, stream_batch, note) -> Commit:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(version, path, file_format, now, watermark, stream_batch, note)]

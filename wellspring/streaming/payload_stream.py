@@ -25,7 +25,7 @@ def apply_payload_batch(landed: SnapshotTable, rejects: SnapshotTable, payloads:
     if last is not None and last.stream_batch is not None and last.stream_batch >= batch_id:
         return
     parsed = checkpointed(parse_payloads(payloads))
-    rejects.commit(payload_errors(parsed), stream_batch=batch_id, note="rejected payloads")
+    rejects.append(payload_errors(parsed), stream_batch=batch_id, note="rejected payloads")
     newest = newest_valid_fetch(parsed).join(parsed.select("payload_id", "fetched_at"), "payload_id")
     incoming = payload_records(parsed).join(newest.select("request_key", "payload_id"), ["request_key", "payload_id"], "left_semi")
     incoming = incoming.select(*LANDED_COLUMNS, "fetched_at", "record_index")
