@@ -21,7 +21,7 @@ from wellspring.operators.stored_rows import constraint_violations, shut_in_both
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_raw, read_table
+from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_raw, read_reports, read_table
 
 log = logging.getLogger(__name__)
 
@@ -104,8 +104,9 @@ def clean_series_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
         kept.repartition("file_name").sortWithinPartitions("file_name", "period"), partition_by=["file_name"], csv_options=write_csv_options()
     )
     _table(spark, data_dir, "series_rejects").commit(cleaned.rejected)
-    audit = sc.cleaning_audit(cleaned)
-    return kept, audit, cleaned.rejected
+    audit = _table(spark, data_dir, "series_audit")
+    audit.commit(sc.cleaning_audit(cleaned))
+    return kept, audit.read(), cleaned.rejected
 
 
 def run_clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,9 @@ def run_clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS))
+    """Counts per file; the rejected lines with their reasons are written beside them."""
+    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS), checkpoint=True)
+    _table(spark, data_dir, "series_rejects").commit(cleaned.rejected)
     return sc.cleaning_audit(cleaned)
 
 
@@ -131,7 +134,7 @@ def run_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_fields_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))
+    return fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))
 
 
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def run_clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped lines, also written to the field quarantine table."""
     quarantine = _table(spark, data_dir, "field_quarantine")
-    quarantine.commit(fc.field_rejects(read_raw(spark, data_dir, FIELD_REPORTS)))
+    quarantine.commit(fc.field_rejects(read_reports(spark, data_dir, FIELD_REPORTS)))
     return quarantine.read()
 
 
@@ -162,7 +165,7 @@ def run_field_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_quotas_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS))
+    return fc.clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS))
 
 
 def run_clean_quotas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, na
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_raw, read_table, table_path
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_raw, read_reports, read_table, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,9 @@ def load_keyed(
         target = table.spark.createDataFrame([], schema)
     merged = upsert(target, batch, key_cols=key_cols, update_cols=update_cols, source=source, load_ts=load_ts or now_utc())
     table.commit(merged, note=f"load of {table.name}")
-    return table.read()
+    stored = table.read()
+    log.info("%s holds %d rows", table.name, stored.count())
+    return stored
 
 
 def load_prices(table: SnapshotTable, kept: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
@@ -190,7 +192,7 @@ def run_load_national(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_quotas(job_table(spark, data_dir, "load_quotas", "opec_quotas"), clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS)))
+    return load_quotas(job_table(spark, data_dir, "load_quotas", "opec_quotas"), clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))
 
 
 def _field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
@@ -201,7 +203,7 @@ def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored field table after the load; unchanged when the batch breaks a constraint."""
     table = _field_table(spark, data_dir, "load_fields")
     try:
-        return load_fields(table, clean_fields(read_raw(spark, data_dir, FIELD_REPORTS)))
+        return load_fields(table, clean_fields(read_reports(spark, data_dir, FIELD_REPORTS)))
     except ConstraintViolation as refused:
         log.warning("%s", refused)
         return table.read()
@@ -215,8 +217,8 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [
         ("brent_prices", lambda: load_prices(tables["brent_prices"], _series_kept(spark, data_dir))),
         ("national_production", lambda: load_national(tables["national_production"], _series_kept(spark, data_dir))),
-        ("opec_quotas", lambda: load_quotas(tables["opec_quotas"], clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS)))),
-        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_raw(spark, data_dir, FIELD_REPORTS)))),
+        ("opec_quotas", lambda: load_quotas(tables["opec_quotas"], clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))),
+        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_reports(spark, data_dir, FIELD_REPORTS)))),
     ]
     inputs = {"brent_prices": SERIES_ROWS, "national_production": SERIES_ROWS, "opec_quotas": QUOTA_REPORTS, "production_by_field": FIELD_REPORTS}
     for name, step in steps:
@@ -243,7 +245,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed batch into the stored field table (no constraint gate) and write a new snapshot."""
     table = _field_table(spark, data_dir, "upsert_fields")
-    typed = checkpointed(typed_field_rows(clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))))
+    typed = checkpointed(typed_field_rows(clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))))
     merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), now_utc())
     table.commit(merged, watermark=table.latest().watermark, note="upsert")
     return table.read()
@@ -253,7 +255,7 @@ INSERT_DEFAULTS_LOAD_TS = dt.datetime(2027, 1, 1)
 
 
 def run_insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_fields(read_raw(spark, data_dir, FIELD_REPORTS))
+    clean = clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))
     return key_defaults(clean, read_table(spark, data_dir, FIELD_STORE), INSERT_DEFAULTS_LOAD_TS)
 
 
@@ -267,11 +269,12 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
     """
     commit = table.latest()
     watermark = commit.watermark
+    # The watermark filter reaches the Parquet scan; only the new lines are spread and parsed.
     lines = reports if watermark is None else reports.where(F.col("received_at") > F.lit(watermark))
     arrived = lines.agg(F.max("received_at").alias("w")).first()["w"]
     if arrived is None:
         return table.read()
-    typed = checkpointed(typed_field_rows(clean_fields(lines)))
+    typed = checkpointed(typed_field_rows(clean_fields(spread(lines))))
     flagged = constraint_violations(typed)
     quarantine.append(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")
@@ -283,7 +286,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
 def run_incremental_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _field_table(spark, data_dir, "incremental_field_load")
     quarantine = job_table(spark, data_dir, "incremental_field_load", "field_quarantine")
-    return incremental_field_load(table, read_raw(spark, data_dir, FIELD_REPORTS), quarantine)
+    return incremental_field_load(table, read_table(spark, data_dir, FIELD_REPORTS), quarantine)
 
 
 def api_series_lines(landed: DataFrame) -> DataFrame:

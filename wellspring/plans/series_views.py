@@ -18,7 +18,7 @@ from wellspring.functions.ratios import half_up_ratio, in_units, pearson_from_su
 from wellspring.operators.field_cleaning import clean_quotas
 from wellspring.operators.merge import last_per_key
 from wellspring.operators.series_cleaning import clean_series
-from wellspring.sources.tables import QUOTA_REPORTS, SERIES_ROWS, read_raw, read_table
+from wellspring.sources.tables import QUOTA_REPORTS, SERIES_ROWS, read_raw, read_reports
 
 BENCHMARK_SERIES = "PX.B1.M"
 NATIONAL_PATTERN = r"^PR\.(.+)\.M$"
@@ -192,7 +192,7 @@ def price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quota_batch(clean_quotas(read_table(spark, data_dir, QUOTA_REPORTS)))
+    return quota_batch(clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))
 
 
 def run_monthly_production_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ def error_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_json_series_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every valid payload; the malformed ones are written to the payload error table."""
+    SnapshotTable(spark, warehouse_path(spark, data_dir), "payload_errors").commit(error_payloads(spark, data_dir))
     return json_series_extract(_payloads(spark, data_dir))
 
 

@@ -43,6 +43,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_reports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw report table after the header check: raises naming any missing required column."""
+    from wellspring.operators.headers import require_columns
+
+    return require_columns(read_raw(spark, data_dir, name), name)
+
+
 def first_available(readers: list) -> DataFrame | None:
     """The first source that exists, trying each reader in turn; None when all are absent.
 
