@@ -44,4 +44,5 @@ RUNNERS = {
     "operator_share_monthly": operator_views.run_operator_share_monthly,
     "report_lateness": operator_views.run_report_lateness,
     "quota_headroom": series_views.run_quota_headroom,
+    "revision_audit": cleaning_jobs.run_revision_audit,
 }

@@ -44,13 +44,17 @@ def staged_shut_in(nameplate, production):
     return F.when(nameplate.isNotNull() & production.isNotNull(), F.greatest(nameplate - production, F.lit(0.0)))
 
 
-def clean_fields(reports: DataFrame, production_range: tuple[float, float] = FIELD_PRODUCTION_RANGE) -> DataFrame:
-    """Typed monthly field rows with staged shut-in; one row per surviving line, copies included."""
+def clean_fields(reports: DataFrame, production_range: tuple[float, float] = FIELD_PRODUCTION_RANGE, keep_file: bool = False) -> DataFrame:
+    """Typed monthly field rows with staged shut-in; one row per surviving line, copies included.
+
+    With ``keep_file`` the rows also carry their ``report_file``.
+    """
     return (
         classify_field_lines(reports, production_range)
         .where(F.col("reason").isNull())
         .select(
             "line_id",
+            *(["report_file"] if keep_file else []),
             F.col("_month").alias("production_month"),
             clean_name("field_name").alias("field_name"),
             clean_name("operator").alias("operator"),
@@ -124,3 +128,26 @@ def quota_summary(clean: DataFrame) -> DataFrame:
         F.max("quota_month").alias("last_month"),
         F.avg(deviation).alias("avg_compliance_pct"),
     )
+
+
+def revision_audit(clean: DataFrame) -> DataFrame:
+    """Per report file: its distinct lines, how many revise a field-month first reported on an earlier
+    line, and the production change of those revisions against that first report.
+
+    The first report per field-month is a ``min_by`` aggregation (combined map-side); the join back
+    is many-to-one on the field-month key, which adaptive execution splits when one key is hot.
+    """
+    lines = clean.dropDuplicates(["line_id"])
+    first = lines.groupBy("production_month", "field_name").agg(
+        F.min("line_id").alias("_first_line"), F.min_by("production_kbd", "line_id").alias("_first_production")
+    )
+    revising = F.col("line_id") > F.col("_first_line")
+    return (
+        lines.join(first, ["production_month", "field_name"])
+        .groupBy("report_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(revising).alias("revising_lines"),
+            F.sum(F.when(revising, F.col("production_kbd") - F.col("_first_production"))).alias("net_change_kbd"),
+        )
+    )

@@ -164,6 +164,10 @@ def run_field_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.field_revisions(clean_fields_plan(spark, data_dir))
 
 
+def run_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.revision_audit(fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS), keep_file=True))
+
+
 def clean_quotas_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS))
 
