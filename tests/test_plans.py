@@ -37,3 +37,16 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
     read = set(scans[0].requiredSchema().fieldNames())
     assert read == {"production_month", "field_name", "production_kbd", "nameplate_kbd", "shut_in_kbd"}
     assert "isnotnull(nameplate_kbd" in scans[0].dataFilters().toString()
+
+
+def test_merge_reads_only_the_touched_months(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from wellspring.operators.merge import split_by_touched
+
+    store = spark.read.parquet(f"{sf0001}/field_store.parquet")
+    winners = spark.createDataFrame([("2024-05-01",), ("2024-06-01",)], "m string").select(F.to_date("m").alias("production_month"))
+    inside, rest = split_by_touched(store, winners, "production_month")
+    leaves = inside._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert "production_month" in leaves.apply(0).dataFilters().toString() and " IN " in leaves.apply(0).dataFilters().toString()
+    assert inside.count() + rest.count() == store.count()

@@ -312,8 +312,7 @@ def api_series_to_store(spark: SparkSession, data_dir: str, job: str = "api_seri
     stored = cleaned.kept.join(keys, "file_name").select(
         "series_key", F.col("period").alias("month"), F.col("value").try_cast(AMOUNT).alias("value"), F.lit(PRICE_SOURCE).alias("source")
     )
-    for row in cleaning_audit(cleaned).collect():
-        log.info("api series audit: %s", row.asDict())
+    job_table(spark, data_dir, job, "series_audit").commit(cleaning_audit(cleaned), note="cleaning audit per series")
     prices = stored.where(F.col("series_key") == API_PRICE_KEY).select(F.col("month").alias("price_date"), F.col("value").alias("price_usd"), F.lit(None).alias("value"))
     national = stored.where(F.col("series_key") != API_PRICE_KEY).select(
         F.col("series_key").alias("country_code"), F.col("month").alias("production_month"), F.col("value").alias("production_kbd")
