@@ -306,12 +306,13 @@ def api_series_lines(landed: DataFrame) -> DataFrame:
 def api_series_to_store(spark: SparkSession, data_dir: str, job: str = "api_series_to_store") -> DataFrame:
     """Clean the landed price and production series, store them by month and report the audit."""
     landed = land_series_payloads(read_raw(spark, data_dir, SERIES_PAYLOADS), keep_order=True)
-    lines = api_series_lines(landed)
+    lines = checkpointed(api_series_lines(landed))
     keys = lines.select("file_name", "series_key").distinct()
     cleaned = clean_series_lines(lines.drop("series_key"))
-    stored = cleaned.kept.join(keys, "file_name").select(
+    # The stored rows feed both loads and the result: parse the payloads once.
+    stored = checkpointed(cleaned.kept.join(keys, "file_name").select(
         "series_key", F.col("period").alias("month"), F.col("value").try_cast(AMOUNT).alias("value"), F.lit(PRICE_SOURCE).alias("source")
-    )
+    ))
     job_table(spark, data_dir, job, "series_audit").commit(cleaning_audit(cleaned), note="cleaning audit per series")
     prices = stored.where(F.col("series_key") == API_PRICE_KEY).select(F.col("month").alias("price_date"), F.col("value").alias("price_usd"), F.lit(None).alias("value"))
     national = stored.where(F.col("series_key") != API_PRICE_KEY).select(
