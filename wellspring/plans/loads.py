@@ -99,6 +99,8 @@ def load_keyed(
     load_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Check a series batch, merge it into the table's latest snapshot and commit a new one."""
+    # The checks and the merge both read the batch (one row per key): clean it once.
+    batch = checkpointed(batch)
     _raise_counted(batch_violations(batch, key_cols, not_null or key_cols, measures), table.name)
     target = table.read()
     if target is None:
