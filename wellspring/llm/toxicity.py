@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 PIECE = 5  # bytes of a term
-TRAINING_DOCUMENTS = 8_000  # labelled documents fitted at most, half of them toxic where there are as many
+TRAINING_DOCUMENTS = 5_000  # labelled documents fitted at most, half of them toxic where there are as many
 
 
 def hashed_terms(word: bytes) -> list[int]:
-    """63-bit hashes of a word's terms: the word, and its overlapping pieces with a space at either end.
+    """32-bit hashes of a word's terms: the word, and its overlapping pieces with a space at either end.
 
     Pieces recognise a stem in all its inflections and compounds.
     """
     padded = b" " + word + b" "
     pieces = {padded[i : i + PIECE] for i in range(len(padded) - PIECE + 1)}
-    return [xxhash.xxh3_64_intdigest(term) >> 1 for term in {padded, *pieces}]
+    return [xxhash.xxh32_intdigest(term) for term in {padded, *pieces}]
 
 
 def _words(text: bytes | None) -> set[bytes]:
@@ -33,7 +33,7 @@ def _words(text: bytes | None) -> set[bytes]:
 
 def _document_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        terms = [np.array(list({h for word in _words(text) for h in hashed_terms(word)}), np.int64) for text in batch["text"]]
+        terms = [np.array(list({h for word in _words(text) for h in hashed_terms(word)}), np.uint32).tobytes() for text in batch["text"]]
         yield pd.DataFrame({"toxic": batch["toxic"], "terms": terms})
 
 
@@ -61,7 +61,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 8, least: i
     score of one half separates them however rare toxic documents are.
     """
     lengths = np.fromiter(map(len, documents), np.int64, len(documents))
-    flat = np.concatenate([*documents, np.empty(0, np.int64)])
+    flat = np.concatenate([*documents, np.empty(0, np.uint32)])
     found, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
     toxic = labels == 1
     in_toxic = np.bincount(at, np.repeat(toxic, lengths), len(found))
@@ -122,8 +122,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
         part = known.where(F.col("toxic") == label).orderBy("turn", "labelled").limit(documents // 2)
         sample = part if sample is None else sample.union(part)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
-    found = rows.select("toxic", "text").mapInPandas(_document_terms, "toxic int, terms array<long>").toPandas()
-    return fit([np.asarray(t, np.int64) for t in found["terms"]], found["toxic"].to_numpy(np.int64))
+    found = rows.select("toxic", "text").mapInPandas(_document_terms, "toxic int, terms binary").collect()
+    return fit([np.frombuffer(row["terms"], np.uint32) for row in found], np.array([row["toxic"] for row in found], np.int64))
 
 
 class _Places(dict):
