@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.llm.batches import slices
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "context long, step_group long"
@@ -137,9 +139,11 @@ def _packer(path: str, longest: int, end: int):
         base = TaskContext.get().partitionId() << 36  # leaves room for 2^36 windows in a partition
         sequence = group = base
         for batch in batches:
-            words = [(text or b"").split() for text in batch["text"]]
-            tokens.learn(words)
-            ids = [tokens.ids(w, end) for w in words]
+            texts, ids = [text or b"" for text in batch["text"]], []
+            for part in slices(texts):
+                words = [text.split() for text in texts[part]]
+                tokens.learn(words)
+                ids += [tokens.ids(w, end) for w in words]
             windows = pack_lengths([len(x) for x in ids], longest)
             doc_ids, rows = batch["doc_id"].tolist(), []
             steps = step_groups(windows)

@@ -16,9 +16,17 @@ from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import near_duplicates
 from wellspring.llm.packing import pack_documents
 from wellspring.llm.toxicity import held_out, learn_toxicity, score_toxicity
+from wellspring.llm.vector_duplicates import near_duplicate_vectors
+from wellspring.llm.vector_search import top_k, whole_vectors
 from wellspring.sources.tables import read_table
 
 
+def run_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, by whole-number inner product, of every vector whose id is divisible by 20."""
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and approximate notices of every document."""
     return license_summary(scan_licenses(read_table(spark, data_dir, "documents")))
@@ -51,3 +59,8 @@ def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that each document loses because a passage of several lines occurred before."""
     kept = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "lines_removed", F.octet_length("text").cast("long").alias("kept_bytes"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at cosine 0.95."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
