@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,25 +23,48 @@ PIECES = (
 GROUP_TOKENS = 1 << 16
 
 
+# Byte-level models spell each byte as a visible character: printable Latin-1 bytes as themselves, the others from U+0100 on.
+_VISIBLE = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
+SPELLING = {b: chr(b) for b in _VISIBLE} | {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+
+
 class WordTokens:
     """Token ids of whole texts, with the ids of each white-space-separated word looked up once.
 
     The tokenizer drops white space and never joins across it, so a text's ids are
-    those of its words in sequence.
+    those of its words in sequence. It takes letters and a final full stop or comma apart and leaves
+    lower-case Latin letters as they are, so the common words go straight to its merges; all others go through its every step.
     """
 
-    LIMIT = 300_000
+    LIMIT = 250_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids if mark else [] for mark in ("", ".", ",")}
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.starts, self.flat = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
+    @staticmethod
+    def words(text: bytes) -> list[bytes]:
+        """The text's words, with A-Z in lower case unless it may spell a special token."""
+        return (text if b"<|" in text else text.lower()).split()
+
+    def word_ids(self, word: str) -> list[int]:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, mark = plain.groups()
+        if not letters.isascii():
+            letters = "".join(map(SPELLING.__getitem__, letters.encode()))
+        return [token.id for token in self.merge(letters)] + self.marks[mark]
+
     def learn(self, texts: list[list[bytes]]) -> None:
         """Tokenize the words that are new."""
         if len(self.index) > self.LIMIT:
@@ -48,7 +72,7 @@ class WordTokens:
         fresh = list(set().union(*texts).difference(self.index))
         if not fresh:
             return
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
+        ids = [self.word_ids(word.decode()) for word in fresh]
         self.index.update(zip(fresh, range(len(self.index), len(self.index) + len(fresh))))
         ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self.starts = np.concatenate([self.starts, ends])
@@ -141,7 +165,7 @@ def _packer(path: str, longest: int, end: int):
         for batch in batches:
             texts, ids = [text or b"" for text in batch["text"]], []
             for part in slices(texts):
-                words = [text.split() for text in texts[part]]
+                words = [tokens.words(text) for text in texts[part]]
                 tokens.learn(words)
                 ids += [tokens.ids(w, end) for w in words]
             windows = pack_lengths([len(x) for x in ids], longest)

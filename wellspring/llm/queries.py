@@ -15,6 +15,8 @@ from wellspring.llm.line_chunks import remove_repeated_lines
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import near_duplicates
 from wellspring.llm.packing import pack_documents
+from wellspring.llm.repeated_text import remove_repeated_text
+from wellspring.llm.surrogates import replace_personal_data
 from wellspring.llm.toxicity import held_out, learn_toxicity, score_toxicity
 from wellspring.llm.vector_duplicates import near_duplicate_vectors
 from wellspring.llm.vector_search import top_k, whole_vectors
@@ -64,3 +66,14 @@ def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings at cosine 0.95."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets."""
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key=b"wellspring")
+
+
+def run_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document loses because 200 bytes around them occur elsewhere too."""
+    kept = remove_repeated_text(read_table(spark, data_dir, "documents"), size=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

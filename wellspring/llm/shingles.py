@@ -12,7 +12,7 @@ SHIFT_29, SHIFT_32 = np.uint64(29), np.uint64(32)
 class WordHashes(dict):
     """Hash of each word, computed once per task; the memory it holds is bounded."""
 
-    LIMIT = 500_000
+    LIMIT = 250_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -129,7 +129,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 class _Places(dict):
     """Places in the model of each word's terms; most words have none. The memory it holds is bounded."""
 
-    LIMIT = 500_000
+    LIMIT = 250_000
 
     def __init__(self, terms: np.ndarray):
         self.known = {int(t): i for i, t in enumerate(terms)}
