@@ -24,11 +24,11 @@ QUOTA_CLEAN = "line_id long, country_code string, quota_month date, quota_kbd do
 def test_quota_load_last_line_wins_nulls_overwrite_and_rerun_is_stable(spark):
     table = SnapshotTable(spark, _warehouse(), "opec_quotas")
     jan, feb = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
-    first = spark.createDataFrame([(1, "QNA", jan, 1742.0, 1411.0), (2, "QNA", feb, 1742.0, 1399.0), (3, "QNA", jan, 1742.0, 1420.555)], QUOTA_CLEAN)
+    first = spark.createDataFrame([(1, "QNA", jan, 1000.0, 900.0), (2, "QNA", feb, 1000.0, 950.0), (3, "QNA", jan, 1000.0, 910.555)], QUOTA_CLEAN)
     out = {r["quota_month"]: r for r in loads.load_quotas(table, first, load_ts=dt.datetime(2024, 1, 1)).collect()}
-    assert out[jan]["actual_kbd"] == Decimal("1420.56") and out[jan]["source"] == "OPEC"
+    assert out[jan]["actual_kbd"] == Decimal("910.56") and out[jan]["source"] == "OPEC"
     assert sorted(r["id"] for r in out.values()) == [1, 2]
-    second = spark.createDataFrame([(4, "QNA", feb, 1742.0, None)], QUOTA_CLEAN)
+    second = spark.createDataFrame([(4, "QNA", feb, 1000.0, None)], QUOTA_CLEAN)
     after = {r["quota_month"]: r for r in loads.load_quotas(table, second, load_ts=dt.datetime(2024, 2, 1)).collect()}
     assert after[feb]["actual_kbd"] is None
     assert after[feb]["id"] == out[feb]["id"] and after[feb]["created_at"] == dt.datetime(2024, 1, 1)
@@ -113,6 +113,35 @@ def test_incremental_load_reads_only_new_lines_and_reruns_clean(spark):
     assert table.latest().version == version
 
 
+def test_a_future_dated_line_neither_blocks_later_arrivals_nor_undoes_them(spark):
+    table = _store_table(spark, [])
+    quarantine = SnapshotTable(spark, _warehouse(), "field_quarantine")
+    schema = FIELDS + ", received_at timestamp_ntz"
+    # made-up lines: the first is dated after every load
+    ahead = (1, "r", "2023-02", "Alder", "Op", "G", "10", "50", None, dt.datetime(2029, 12, 9))
+    later = (2, "r", "2023-02", "Alder", "Op", "G", "20", "50", None, dt.datetime(2024, 2, 1))
+    other = (3, "r", "2023-03", "Alder", "Op", "G", "30", "50", None, dt.datetime(2024, 3, 1))
+    seen = []
+    for month, lines in enumerate([[ahead], [ahead, later], [ahead, later, other], [ahead, later, other]], start=1):
+        out = loads.incremental_field_load(table, spark.createDataFrame(lines, schema), quarantine, dt.datetime(2024, month, 15))
+        seen.append(sorted(float(r["production_kbd"]) for r in out.collect()))
+    assert seen == [[10.0], [20.0], [20.0, 30.0], [20.0, 30.0]]
+
+
+def test_new_rows_get_the_load_time_in_any_time_zone(spark):
+    from wellspring.operators.stored_rows import key_defaults
+
+    keys = spark.createDataFrame([(dt.date(2023, 1, 1), "Alder"), (dt.date(2023, 1, 1), "Birch")], "production_month date, field_name string")
+    store = spark.createDataFrame([(5, dt.date(2023, 1, 1), "Alder", None, None, None, None, None, None, "NUPRC", dt.datetime(2022, 1, 1))], STORE)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r["field_name"]: (r["id"], r["is_new"], r["created_at"]) for r in key_defaults(keys, store, dt.datetime(2027, 1, 1)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"Alder": (5, False, dt.datetime(2022, 1, 1)), "Birch": (6, True, dt.datetime(2027, 1, 1))}
+
+
 def test_load_all_skips_an_absent_dataset(spark, sf0001):
     import os
     import shutil

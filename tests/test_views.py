@@ -11,11 +11,11 @@ from wellspring.plans import field_views, reports, series_views
 
 # Sample field rows (made up for the test): name, cleaned operator, grade, nameplate, Jan-Mar 2023 production.
 SAMPLE_FIELDS = [
-    ("Qua Iboe", "Exxonmobil", "Qua Iboe", "210", ["180.2", "192.5", "188.3"]),
-    ("Bonny", "Shell/Spdc", "Bonny Light", "280", ["178.5", "155.3", "162.7"]),
-    ("Forcados", "Shell/Spdc", "Forcados", "180", ["112.3", "140.1", "148.9"]),
-    ("Escravos", "Chevron", "Escravos", "160", ["105.4", "120.8", "135.2"]),
-    ("Bonga", "Shell/Spdc", "Bonga", "120", ["85.2", "92.4", "98.7"]),
+    ("Alder", "Northern Oil", "Alder Light", "200", ["150.0", "160.0", "170.0"]),
+    ("Birch", "Delta/Basin", "Birch Blend", "120", ["90.0", "96.0", "99.0"]),
+    ("Cedar", "Delta/Basin", "Cedar", "80", ["60.5", "70.5", "73.0"]),
+    ("Elm", "Harbour", "Elm", "50", ["38.0", "41.0", "41.0"]),
+    ("Fir", "Harbour", "Fir", "40", ["30.0", "33.0", "36.0"]),
 ]
 
 
@@ -34,8 +34,8 @@ def store(spark):
 def test_top_fields_recent_sample(store):
     got = [(r["field_name"], float(r["avg_production_kbd"]), float(r["avg_shut_in_kbd"]), r["avg_shut_in_pct"], r["months_reported"])
            for r in field_views.top_fields_recent(store, as_of=dt.date(2023, 3, 31)).collect()]
-    assert got == [("Qua Iboe", 187.00, 23.00, 11.0, 3), ("Bonny", 165.50, 114.50, 40.9, 3), ("Forcados", 133.77, 46.23, 25.7, 3),
-                   ("Escravos", 120.47, 39.53, 24.7, 3), ("Bonga", 92.10, 27.90, 23.3, 3)]
+    assert got == [("Alder", 160.00, 40.00, 20.0, 3), ("Birch", 95.00, 25.00, 20.8, 3), ("Cedar", 68.00, 12.00, 15.0, 3),
+                   ("Elm", 40.00, 10.00, 20.0, 3), ("Fir", 33.00, 7.00, 17.5, 3)]
 
 
 def test_recent_window_has_no_upper_bound(store):
@@ -48,7 +48,7 @@ def test_recent_window_has_no_upper_bound(store):
 def test_national_shut_in_sample(store):
     got = [(r["production_month"].month, float(r["total_production_kbd"]), float(r["total_nameplate_kbd"]), float(r["total_shutin_kbd"]),
             r["national_shutin_pct"], r["fields_reporting"]) for r in field_views.national_shut_in_monthly(store).collect()]
-    assert got == [(1, 661.60, 950.00, 288.40, 30.4, 5), (2, 701.10, 950.00, 248.90, 26.2, 5), (3, 733.80, 950.00, 216.20, 22.8, 5)]
+    assert got == [(1, 368.50, 490.00, 121.50, 24.8, 5), (2, 400.50, 490.00, 89.50, 18.3, 5), (3, 419.00, 490.00, 71.00, 14.5, 5)]
 
 
 def test_severity_bands(store, spark):
@@ -62,7 +62,7 @@ def test_severity_bands(store, spark):
 
 def test_top_fields_k_reorders_ascending(store):
     top = reports.top_fields_k(field_views.top_fields_recent(store, as_of=dt.date(2023, 3, 31)), k=3)
-    assert [r["field_name"] for r in top.collect()] == ["Forcados", "Bonny", "Qua Iboe"]
+    assert [r["field_name"] for r in top.collect()] == ["Cedar", "Birch", "Alder"]
 
 
 NATIONAL = "country_code string, production_month date, production_kbd decimal(10,2)"
@@ -96,13 +96,13 @@ QUOTAS = "country_code string, quota_month date, quota_kbd decimal(10,2), actual
 
 
 def test_quota_compliance_sample_and_edges(spark):
-    actual = [1411, 1399, 1438, 1350, 1295, 1330]
-    rows = [("QNA", dt.date(2023, m, 1), Decimal(1742), Decimal(a)) for m, a in enumerate(actual, start=1)]
+    actual = [900, 950, 1005, 990, 875, 1100]
+    rows = [("QNA", dt.date(2023, m, 1), Decimal(1000), Decimal(a)) for m, a in enumerate(actual, start=1)]
     rows += [("QNA", dt.date(2023, 7, 1), Decimal(0), Decimal(5))]
     national = spark.createDataFrame([("QNA", dt.date(2023, 1, 1), Decimal("1400.00"))], NATIONAL)
     got = series_views.quota_compliance(spark.createDataFrame(rows, QUOTAS), national).orderBy("quota_month").collect()
-    assert [float(r["vs_quota_kbd"]) for r in got[:6]] == [-331.0, -343.0, -304.0, -392.0, -447.0, -412.0]
-    assert [r["compliance_pct"] for r in got[:6]] == [-19.0, -19.69, -17.45, -22.5, -25.66, -23.65]
+    assert [float(r["vs_quota_kbd"]) for r in got[:6]] == [-100.0, -50.0, 5.0, -10.0, -125.0, 100.0]
+    assert [r["compliance_pct"] for r in got[:6]] == [-10.0, -5.0, 0.5, -1.0, -12.5, 10.0]
     assert got[6]["compliance_pct"] is None
     assert got[0]["eia_production_kbd"] == Decimal("1400.00") and got[1]["eia_production_kbd"] is None
 
@@ -110,7 +110,7 @@ def test_quota_compliance_sample_and_edges(spark):
 def test_kpi_with_empty_years_fills_only_the_quota_part(spark, store):
     national = spark.createDataFrame([("QNA", dt.date(2023, 1, 1), Decimal("1400.00"))], NATIONAL)
     mpp = series_views.monthly_production_price(national, spark.createDataFrame([], PRICES))
-    quotas = spark.createDataFrame([("QNA", dt.date(2023, 1, 1), Decimal(1742), Decimal(1411))], QUOTAS)
+    quotas = spark.createDataFrame([("QNA", dt.date(2023, 1, 1), Decimal(1000), Decimal(810))], QUOTAS)
     compliance = series_views.quota_compliance(quotas, national)
     row = reports.kpi_snapshot(mpp, compliance, field_views.national_shut_in_monthly(store), years=(1990, 1991)).collect()
     assert len(row) == 1
@@ -145,8 +145,8 @@ def test_report_lateness_matches_exact_quantiles(spark, sf001):
 
     got = {r["operator"]: r for r in RUNNERS["report_lateness"](spark, sf001).collect()}
     lines = spark.read.parquet(f"{sf001}/field_reports.parquet")
-    pdf = lines.select(clean_name("operator").alias("operator"), normalize_month("production_month").alias("m"), "received_at").toPandas()
-    pdf = pdf.dropna(subset=["m"])
+    pdf = lines.select("line_id", clean_name("operator").alias("operator"), normalize_month("production_month").alias("m"), "received_at").toPandas()
+    pdf = pdf.drop_duplicates("line_id").dropna(subset=["m"])
     received, month = pd.to_datetime(pdf["received_at"]), pd.to_datetime(pdf["m"])
     pdf["lag"] = (received.dt.year * 12 + received.dt.month) - (month.dt.year * 12 + month.dt.month)
     assert len(got) == pdf["operator"].nunique(dropna=False)

@@ -30,23 +30,10 @@ def last_per_key(batch: DataFrame, key_cols: list[str], order_col: str) -> DataF
     )
 
 
-# Largest number of distinct pruning values (e.g. months) used to split the target.
-PRUNE_VALUE_LIMIT = 10_000
-
-
-def split_by_touched(target: DataFrame, winners: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
-    """Split the target into rows whose ``column`` value the batch touches, and the rest.
-
-    At most ``PRUNE_VALUE_LIMIT + 1`` distinct values are fetched; under the
-    limit they become an ``IN`` filter (which also reaches the Parquet scan),
-    beyond it the whole target joins as usual.
-    """
-    touched = winners.select(column).distinct().limit(PRUNE_VALUE_LIMIT + 1).collect()
-    if len(touched) > PRUNE_VALUE_LIMIT:
-        return target, None
-    values = [r[0] for r in touched]
-    inside = F.col(column).isin(values)
-    return target.where(inside), target.where(~inside | F.col(column).isNull())
+def split_by_touched(target: DataFrame, winners: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split the target into rows whose ``column`` value the batch touches, and the rest."""
+    touched = checkpointed(winners.select(column).distinct())
+    return target.join(touched, column, "left_semi").select(*target.columns), target.join(touched, column, "left_anti").select(*target.columns)
 
 
 def upsert(
@@ -103,7 +90,7 @@ def upsert(
     fresh = (
         merged.where(~F.col("_t"))
         .drop("id", "_t", "_apply")
-        .withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz"))
+        .withColumn("created_at", F.lit(str(load_ts)).cast("timestamp_ntz"))
     )
     fresh = assign_dense_ids(fresh, key_cols, base_id).select(*columns)
     merged_rows = existing.unionByName(fresh)

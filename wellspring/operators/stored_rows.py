@@ -134,7 +134,17 @@ def key_defaults(batch_keys: DataFrame, store: DataFrame, load_ts, source: str =
     stored = store.select(*FIELD_KEY, "id", "created_at")
     matched = keys.join(stored, FIELD_KEY, "inner").withColumn("is_new", F.lit(False))
     fresh = keys.join(stored, FIELD_KEY, "left_anti")
-    fresh = assign_dense_ids(fresh, FIELD_KEY, max_id(store)).withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz"))
+    fresh = assign_dense_ids(fresh, FIELD_KEY, max_id(store)).withColumn("created_at", F.lit(str(load_ts)).cast("timestamp_ntz"))
     fresh = fresh.withColumn("is_new", F.lit(True))
     cols = [*FIELD_KEY, "is_new", "id", "created_at"]
     return matched.select(*cols).unionByName(fresh.select(*cols)).withColumn("source", F.lit(source))
+
+
+ORDER_COLUMN = "last_line_id"
+
+
+def with_line_order(store: DataFrame) -> DataFrame:
+    """Stored rows with the report line that each comes from; one without a line is older than any line."""
+    if ORDER_COLUMN in store.columns:
+        return store
+    return store.withColumn(ORDER_COLUMN, F.lit(None).cast("long"))

@@ -16,12 +16,12 @@ from wellspring.functions.numeric import coerce_numeric
 from wellspring.functions.text import clean_name, clean_reason_staged, clean_reason_stored
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
-from wellspring.operators.headers import REQUIRED_COLUMNS, missing_columns, normalize_headers
+from wellspring.operators.headers import MissingColumns, REQUIRED_COLUMNS, missing_columns, normalize_headers
 from wellspring.operators.stored_rows import constraint_violations, shut_in_both, typed_field_rows, typed_tables
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_raw, read_reports, read_table
+from wellspring.sources.tables import FIELD_REPORTS, QUOTA_REPORTS, SERIES_ROWS, read_reports, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +42,12 @@ def report(title: str, df: DataFrame) -> list[dict]:
 
 
 def run_parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_raw(spark, data_dir, SERIES_ROWS)
+    rows = read_table(spark, data_dir, SERIES_ROWS)
     return rows.select("line_id", "period", parse_period("period").alias("period_date"))
 
 
 def run_normalize_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = read_raw(spark, data_dir, FIELD_REPORTS).select(
+    fields = read_table(spark, data_dir, FIELD_REPORTS).select(
         F.lit("field_reports").alias("table_name"), "line_id", F.col("production_month").alias("month_text")
     )
     quotas = read_table(spark, data_dir, QUOTA_REPORTS).select(
@@ -58,7 +58,7 @@ def run_normalize_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id",
         F.col("production_kbd").alias("production_text"),
         coerce_numeric("production_kbd").alias("production_value"),
@@ -68,13 +68,13 @@ def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id", *[clean_name(c).alias(c) for c in ("field_name", "operator", "crude_grade")]
     )
 
 
 def run_clean_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
+    return read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]).select(
         "line_id",
         clean_reason_staged("shut_in_reason").alias("staged_reason"),
         clean_reason_stored("shut_in_reason").alias("stored_reason"),
@@ -82,11 +82,16 @@ def run_clean_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required columns absent from each report table after header normalisation (empty when all present)."""
+    """Required columns absent from each report table after header normalisation: none, or it raises naming them.
+
+    Only the tables' schemas are read.
+    """
     missing = []
     for table in REQUIRED_COLUMNS:
         df = normalize_headers(read_table(spark, data_dir, table))
         missing += [(table, c) for c in missing_columns(df, table)]
+    if missing:
+        raise MissingColumns(", ".join(dict.fromkeys(t for t, _ in missing)), [f"{t}.{c}" for t, c in missing])
     return spark.createDataFrame(missing, "table_name string, column_name string")
 
 
@@ -98,7 +103,7 @@ def clean_series_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
     Returns (kept rows, audit per file, rejected lines).
     """
-    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS), checkpoint=True)
+    cleaned = sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS), checkpoint=True)
     kept = checkpointed(cleaned.kept)
     _table(spark, data_dir, "clean_series", "csv").commit(
         kept.repartition("file_name").sortWithinPartitions("file_name", "period"), partition_by=["file_name"], csv_options=write_csv_options()
@@ -116,18 +121,18 @@ def run_clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per file; the rejected lines with their reasons are written beside them."""
-    cleaned = sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS), checkpoint=True)
+    cleaned = sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS), checkpoint=True)
     _table(spark, data_dir, "series_rejects").commit(cleaned.rejected)
     return sc.cleaning_audit(cleaned)
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected series lines with their first failure, as returned beside the audit."""
-    return sc.clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS)).rejected
+    return sc.clean_series_lines(read_table(spark, data_dir, SERIES_ROWS)).rejected
 
 
 def run_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.series_profile(sc.clean_series(read_raw(spark, data_dir, SERIES_ROWS)))
+    return sc.series_profile(sc.clean_series(read_table(spark, data_dir, SERIES_ROWS)))
 
 
 # --- field and quota reports ---------------------------------------------------------------

@@ -21,19 +21,22 @@ from wellspring.operators.series_cleaning import clean_series_lines, cleaning_au
 from wellspring.operators.stored_rows import (
     FIELD_KEY,
     FIELD_SOURCE,
+    FIELD_STORE_COLUMNS,
     FIELD_UPDATE_COLUMNS,
+    ORDER_COLUMN,
     ConstraintViolation,
     constraint_violations,
     key_defaults,
     raise_on_violations,
     stored_shut_in,
     typed_field_rows,
+    with_line_order,
 )
 from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, national_batch, price_batch, quota_batch
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_raw, read_reports, read_table, spread, table_path
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_reports, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -182,7 +185,7 @@ def load_fields(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | N
 
 
 def _series_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series_lines(read_raw(spark, data_dir, SERIES_ROWS)).kept
+    return clean_series_lines(read_table(spark, data_dir, SERIES_ROWS)).kept
 
 
 def run_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +200,19 @@ def run_load_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quotas(job_table(spark, data_dir, "load_quotas", "opec_quotas"), clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))
 
 
+def _stored_state(spark: SparkSession, path: str) -> str:
+    """Names the present content of a folder or file by its length and time of change."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return "absent"
+    return f"{files.getContentSummary(place).getLength()}_{files.getFileStatus(place).getModificationTime()}"
+
+
 def _field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
-    return seeded_field_table(job_table(spark, data_dir, job, "production_by_field"), table_path(data_dir, FIELD_STORE))
+    """The job's field table, started from the stored field table and anew whenever that changes."""
+    store = table_path(data_dir, FIELD_STORE)
+    return seeded_field_table(job_table(spark, data_dir, job, f"production_by_field/{_stored_state(spark, store)}"), store)
 
 
 def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +229,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four datasets independently and report each stored table's row count."""
     job = "load_all"
     tables = {name: job_table(spark, data_dir, job, name) for name in TABLE_NAMES}
-    seeded_field_table(tables["production_by_field"], table_path(data_dir, FIELD_STORE))
+    tables["production_by_field"] = _field_table(spark, data_dir, job)
     steps = [
         ("brent_prices", lambda: load_prices(tables["brent_prices"], _series_kept(spark, data_dir))),
         ("national_production", lambda: load_national(tables["national_production"], _series_kept(spark, data_dir))),
@@ -231,6 +245,8 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
             step()
         except ConstraintViolation as refused:
             log.warning("%s", refused)
+        except Exception:  # whatever breaks one load, the others still run and all tables are counted
+            log.exception("load of %s failed", name)
     counts = []
     for name in TABLE_NAMES:
         current = tables[name].read()
@@ -265,24 +281,29 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
     """Apply only the report lines received after the table's watermark.
 
     Flagged lines go to the quarantine table; the rest are upserted with the
-    largest line_id winning. The new watermark (the latest arrival applied) is
-    recorded in the same commit as the new snapshot, so it only moves after
-    the write succeeds. A rerun with nothing new leaves the table as it is.
+    largest line_id winning. The new watermark (the latest arrival applied, but
+    never later than the load itself) is recorded in the same commit as the new
+    snapshot, so it only moves after the write succeeds. A line dated in the future
+    is thus read again by later loads, which changes nothing: the table keeps the line
+    that each row comes from, and only a later line replaces it.
     """
+    load_ts = load_ts or now_utc()
     commit = table.latest()
     watermark = commit.watermark
-    # The watermark filter reaches the Parquet scan; only the new lines are spread and parsed.
-    lines = reports if watermark is None else reports.where(F.col("received_at") > F.lit(watermark))
+    # The watermark filter reaches the Parquet scan; only the new lines are parsed.
+    lines = reports if watermark is None else reports.where(F.col("received_at") > F.lit(str(watermark)).cast("timestamp_ntz"))
     arrived = lines.agg(F.max("received_at").alias("w")).first()["w"]
     if arrived is None:
-        return table.read()
-    typed = checkpointed(typed_field_rows(clean_fields(spread(lines))))
+        return table.read().select(*FIELD_STORE_COLUMNS)
+    arrived = min(arrived, load_ts)
+    typed = checkpointed(typed_field_rows(clean_fields(lines)))
     flagged = constraint_violations(typed)
     quarantine.append(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")
-    merged = merge_fields(table.read(), field_winners(accepted).drop("line_id"), load_ts or now_utc())
+    winners = field_winners(accepted).withColumnRenamed("line_id", ORDER_COLUMN)
+    merged = merge_fields(with_line_order(table.read()), winners, load_ts, order_col=ORDER_COLUMN)
     table.commit(merged, watermark=arrived, note="incremental field load")
-    return table.read()
+    return table.read().select(*FIELD_STORE_COLUMNS)
 
 
 def run_incremental_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +328,7 @@ def api_series_lines(landed: DataFrame) -> DataFrame:
 
 def api_series_to_store(spark: SparkSession, data_dir: str, job: str = "api_series_to_store") -> DataFrame:
     """Clean the landed price and production series, store them by month and report the audit."""
-    landed = land_series_payloads(read_raw(spark, data_dir, SERIES_PAYLOADS), keep_order=True)
+    landed = land_series_payloads(read_table(spark, data_dir, SERIES_PAYLOADS), keep_order=True)
     lines = checkpointed(api_series_lines(landed))
     keys = lines.select("file_name", "series_key").distinct()
     cleaned = clean_series_lines(lines.drop("series_key"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from wellspring.functions.dates import normalize_month
 from wellspring.functions.ratios import half_up_ratio, in_units
 from wellspring.functions.text import clean_name
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, read_raw, read_table
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, read_table
 
 # A report line counts as late when it arrives more than this many months after its production month.
 LATE_AFTER_MONTHS = 2
@@ -63,4 +63,4 @@ def run_operator_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_lateness(read_raw(spark, data_dir, FIELD_REPORTS))
+    return report_lateness(read_table(spark, data_dir, FIELD_REPORTS).dropDuplicates(["line_id"]))

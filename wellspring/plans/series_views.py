@@ -18,7 +18,7 @@ from wellspring.functions.ratios import half_up_ratio, in_units, pearson_from_su
 from wellspring.operators.field_cleaning import clean_quotas
 from wellspring.operators.merge import last_per_key
 from wellspring.operators.series_cleaning import clean_series
-from wellspring.sources.tables import QUOTA_REPORTS, SERIES_ROWS, read_raw, read_reports
+from wellspring.sources.tables import QUOTA_REPORTS, SERIES_ROWS, read_reports, read_table
 
 BENCHMARK_SERIES = "PX.B1.M"
 NATIONAL_PATTERN = r"^PR\.(.+)\.M$"
@@ -180,7 +180,7 @@ def within_years(df: DataFrame, column: str, years: tuple[int, int] = YEARS) ->
 
 # Runners over a data folder: the stored tables are derived from the raw files.
 def series_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series(read_raw(spark, data_dir, SERIES_ROWS))
+    return clean_series(read_table(spark, data_dir, SERIES_ROWS))
 
 
 def national_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,5 +67,6 @@ WAREHOUSE_LAYOUT = "layout1"
 
 def warehouse_path(spark: SparkSession, data_dir: str) -> str:
     """Folder holding the stored tables derived from one input data folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/wellspring/{WAREHOUSE_LAYOUT}/{tag}"

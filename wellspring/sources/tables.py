@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspring.session import checkpointed
-
 FIELD_REPORTS = "field_reports"
 FIELD_STORE = "field_store"
 QUOTA_REPORTS = "quota_reports"
@@ -22,32 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Raw report files can arrive as one large row group, which Parquet cannot
-    split; the per-row parsing would then run on one or two cores. Such a
-    scan is redistributed and checkpointed to the shared folder: without the
-    checkpoint the optimizer would push the cleaning filters below the
-    repartition, back onto the unsplit scan. On large inputs the splits far
-    outnumber the cores and this returns the scan unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return checkpointed(df.repartition(cores))
-
-
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw report table, spread over the cores for row-wise parsing."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def read_reports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw report table after the header check: raises naming any missing required column."""
     from wellspring.operators.headers import require_columns
 
-    return require_columns(read_raw(spark, data_dir, name), name)
+    return require_columns(read_table(spark, data_dir, name), name)
 
 
 def first_available(readers: list) -> DataFrame | None:
