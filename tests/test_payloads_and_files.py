@@ -40,7 +40,7 @@ def test_payload_errors_and_value_kinds(spark):
     payloads = spark.createDataFrame(rows, PAYLOADS)
     errors = {r["payload_id"]: r["reason"] for r in payload_errors(parse_payloads(payloads)).collect()}
     assert errors == {2: "no_response", 3: "empty_data", 4: "invalid_json", 5: "null_body", 6: "no_data"}
-    got = [(r["period"], r["value"]) for r in json_series_extract(payloads).collect()]
+    got = [(r["period"], r["value"]) for r in json_series_extract(parse_payloads(payloads)).collect()]
     assert got == [("2010-01", 45.1), ("2010-02", 44.5)]
 
 
@@ -58,6 +58,75 @@ def test_newest_valid_fetch_wins_and_ties_go_to_the_larger_id(spark):
     assert [(r["payload_id"], r["value"]) for r in landed] == [(3, 3.0)]
 
 
+def test_text_after_the_body_is_rejected_and_odd_elements_drop_alone(spark):
+    import datetime as dt
+
+    # made-up API responses, some deliberately corrupted
+    t = dt.datetime(2020, 1, 1)
+    good = _payload([{"period": "2010-01", "value": 7}])
+    odd = _payload([5, None, "text", [1], {"period": "2010-02", "value": 8, "more": {"a": [1]}}, {"period": "2010-03", "value": {"b": 1}}])
+    bodies = [good, good + " trailing", good + good, good + "," + good, good + "]", good + "}", odd, "", "[]", good.replace('"', "'"), f" {good}\n"]
+    payloads = spark.createDataFrame([(i, "seriesid", f"K{i}", "2010-01", t, 200, b) for i, b in enumerate(bodies)], PAYLOADS)
+    parsed = parse_payloads(payloads)
+    assert {r["payload_id"] for r in payload_errors(parsed).collect()} == {1, 2, 3, 4, 5, 7, 8, 9}
+    assert [(r["payload_id"], r["period"], r["value"]) for r in json_series_extract(parsed).collect()] == [(0, "2010-01", 7.0), (6, "2010-02", 8.0), (10, "2010-01", 7.0)]
+
+
+def test_a_newest_fetch_without_numbers_holds_back_older_ones_in_the_stream(spark):
+    import datetime as dt
+    import tempfile
+
+    from wellspring.sources.snapshots import SnapshotTable
+    from wellspring.streaming.payload_stream import apply_payload_batch
+
+    # made-up API responses
+    late = (1, "seriesid", "K", "2010-01", dt.datetime(2021, 1, 1), 200, _payload([{"period": "2010-01", "value": "NA"}]))
+    early = (2, "seriesid", "K", "2010-01", dt.datetime(2020, 1, 1), 200, _payload([{"period": "2010-01", "value": 1}]))
+    base = tempfile.mkdtemp(prefix="wellspring-stream-", dir="/tmp")
+    tables = [SnapshotTable(spark, base, name) for name in ("landed", "fetches", "rejects")]
+    for batch, row in enumerate([late, early]):
+        apply_payload_batch(*tables, spark.createDataFrame([row], PAYLOADS), batch)
+    assert tables[0].read().count() == 0
+
+
+def test_appending_writes_new_rows_only_and_keeps_old_versions(spark):
+    import tempfile
+
+    from wellspring.sources.snapshots import SnapshotTable
+
+    base = tempfile.mkdtemp(prefix="wellspring-append-", dir="/tmp")
+    table = SnapshotTable(spark, base, "t")
+    table.append(spark.range(3))
+    before = table.read()
+    for _ in range(2):
+        table.append(spark.range(2, 5))
+    again = SnapshotTable(spark, base, "t")  # read from the log
+    assert sorted(r["id"] for r in again.read().collect()) == [0, 1, 2, 3, 4] and before.count() == 3
+    assert spark.read.parquet(again.latest().earlier[1]).count() == 2
+
+
+def test_staged_series_load_from_clean_files_else_raw_else_not_at_all(spark):
+    import tempfile
+    from decimal import Decimal
+
+    from wellspring.plans.staged_series import StagedSeries, load_staged_series
+    from wellspring.sources.snapshots import SnapshotTable
+
+    base = tempfile.mkdtemp(prefix="wellspring-staged-", dir="/tmp")
+    # made-up series files
+    columns = "file_name string, series_id string, line_id long, period string, value string"
+    clean = [("f", "PX.B1.M", 1, "2020-01-01", "50.005"), ("g", "PX.B1.M", 2, "2020-01-01", "51.0")]
+    raw = [("f", "PR.AA.M", 1, "2020-01", "9"), ("f", "PR.AA.M", 2, "2020-01", "7.125"), ("f", "PR.AA.M", 3, "2020-13", "8"), ("f", "PR.AA.M", 4, "2020-02", "1e9")]
+    for name, rows in (("clean", clean), ("raw", raw), ("empty", [])):
+        spark.createDataFrame(rows, columns).write.option("header", True).csv(f"{base}/{name}")
+    datasets = [StagedSeries("a", f"{base}/clean", f"{base}/raw"), StagedSeries("b", f"{base}/none", f"{base}/raw"), StagedSeries("c", f"{base}/none", f"{base}/none")]
+    sources, rejects = SnapshotTable(spark, base, "sources"), SnapshotTable(spark, base, "rejects")
+    got = sorted((r["table_name"], r["value"], r["loaded_from"]) for r in load_staged_series(datasets, sources, rejects).collect())
+    assert got == [("a", Decimal("51.00"), "clean"), ("b", Decimal("7.13"), "raw")]
+    assert {tuple(r) for r in sources.read().collect()} == {("a", "clean"), ("b", "raw"), ("c", "skipped")}
+    assert {r["line_id"] for r in rejects.read().collect()} == {3, 4}
+
+
 def test_csv_sink_reads_back_the_same_rows(spark, sf001):
     back = cleaning_jobs.run_csv_sink(spark, sf001).toPandas()
     clean = cleaning_jobs.clean_fields_plan(spark, sf001).toPandas()

@@ -36,7 +36,7 @@ from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, na
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
-from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, first_available, read_reports, read_table, table_path
+from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, QUOTA_REPORTS, SERIES_PAYLOADS, SERIES_ROWS, content_state, first_available, read_reports, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -200,19 +200,10 @@ def run_load_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quotas(job_table(spark, data_dir, "load_quotas", "opec_quotas"), clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))
 
 
-def _stored_state(spark: SparkSession, path: str) -> str:
-    """Names the present content of a folder or file by its length and time of change."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(place):
-        return "absent"
-    return f"{files.getContentSummary(place).getLength()}_{files.getFileStatus(place).getModificationTime()}"
-
-
 def _field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
     """The job's field table, started from the stored field table and anew whenever that changes."""
     store = table_path(data_dir, FIELD_STORE)
-    return seeded_field_table(job_table(spark, data_dir, job, f"production_by_field/{_stored_state(spark, store)}"), store)
+    return seeded_field_table(job_table(spark, data_dir, job, f"production_by_field/{content_state(spark, store)}"), store)
 
 
 def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:

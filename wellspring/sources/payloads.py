@@ -1,7 +1,7 @@
 """Landed API payloads: validation, flattening and selection of series.
 
-A body is parsed once with ``from_json``; malformed JSON is caught through
-the corrupt-record column, so the check stays JVM-side and per row.
+Each body is parsed once, strictly and JVM-side; the parsed records are written to
+the checkpoint folder, from where rejects, the newest fetches and their records are read.
 """
 
 from __future__ import annotations
@@ -10,25 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.numeric import coerce_numeric
+from wellspring.session import checkpointed
 
-_RECORD = "struct<period: string, value: string, countryRegionId: string, productId: string, activityId: string>"
-PAYLOAD_SCHEMA = f"response struct<data: array<{_RECORD}>>, _corrupt_record string"
+RECORD_SCHEMA = "period string, value string, countryRegionId string, productId string, activityId string"
+# Elements of the data list are read as text first, so an odd one can't spoil the others.
+BODY_SCHEMA = "body array<struct<response: struct<data: array<string>>>>, complete boolean, _corrupt_record string"
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PAYLOAD_ERRORS = ["null_body", "invalid_json", "no_response", "no_data", "empty_data"]
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``_json`` (the parsed envelope) and ``error`` (NULL for a valid payload)."""
-    parsed = payloads.withColumn("_json", F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    keys = F.json_object_keys("body")
+    """``payloads`` without ``body``, with its ``records`` and ``error`` (NULL for a valid payload).
+
+    The JSON reader stops at the end of the first value. The body is therefore read as the only
+    element of a list that more text follows: anything after the body's end breaks the list.
+    """
+    enclosed = F.concat(F.lit('{"body": ['), F.col("body"), F.lit('], "complete": true}'))
+    parsed = payloads.withColumn("_json", F.from_json(enclosed, BODY_SCHEMA, STRICT_JSON))
+    whole = F.col("_json._corrupt_record").isNull() & F.col("_json.complete") & (F.size("_json.body") == 1)
+    response = F.get(F.col("_json.body"), F.lit(0))["response"]
     error = (
         F.when(F.col("body").isNull(), "null_body")
-        .when(F.col("_json._corrupt_record").isNotNull() | keys.isNull(), "invalid_json")
-        .when(F.col("_json.response").isNull(), "no_response")
-        .when(F.col("_json.response.data").isNull(), "no_data")
-        .when(F.size("_json.response.data") == 0, "empty_data")
+        .when(~F.coalesce(whole, F.lit(False)), "invalid_json")
+        .when(response.isNull(), "no_response")
+        .when(response["data"].isNull(), "no_data")
+        .when(F.size(response["data"]) == 0, "empty_data")
     )
-    return parsed.withColumn("error", error)
+    records = F.transform(response["data"], lambda r: F.when(r.startswith("{"), F.from_json(r, RECORD_SCHEMA)))
+    others = [c for c in payloads.columns if c != "body"]
+    return checkpointed(parsed.select(*others, error.alias("error"), records.alias("records")))
 
 
 def payload_errors(parsed: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def payload_records(parsed: DataFrame) -> DataFrame:
         parsed.where(F.col("error").isNull())
         .select(
             "payload_id", "route", "request_key", "fetched_at",
-            F.posexplode("_json.response.data").alias("record_index", "r"),
+            F.posexplode("records").alias("record_index", "r"),
         )
         .select(
             "payload_id", "route", "request_key", "fetched_at", "record_index",
@@ -61,9 +72,9 @@ def payload_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def json_series_extract(payloads: DataFrame) -> DataFrame:
-    """period and numeric value of every record of every valid payload, by payload then period."""
-    return payload_records(parse_payloads(payloads)).select("payload_id", "period", "value").orderBy("payload_id", "period")
+def json_series_extract(parsed: DataFrame) -> DataFrame:
+    """period and numeric value of every record of every valid parsed payload, by payload then period."""
+    return payload_records(parsed).select("payload_id", "period", "value").orderBy("payload_id", "period")
 
 
 def newest_valid_fetch(parsed: DataFrame) -> DataFrame:
@@ -80,9 +91,13 @@ LANDED_COLUMNS = ["request_key", "route", "payload_id", "period", "value", "coun
 
 def land_series_payloads(payloads: DataFrame, keep_order: bool = False) -> DataFrame:
     """The records of each request key's newest valid fetch; each fetch replaces the previous one."""
-    parsed = parse_payloads(payloads)
+    return newest_records(parse_payloads(payloads), keep_order)
+
+
+def newest_records(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
+    """The records of each request key's newest valid fetch among parsed payloads."""
     newest = newest_valid_fetch(parsed)
-    records = payload_records(parsed).join(newest, ["request_key", "payload_id"], "left_semi")
+    records = payload_records(parsed.join(newest, ["request_key", "payload_id"], "left_semi"))
     extra = ["fetched_at", "record_index"] if keep_order else []
     return records.select(*LANDED_COLUMNS, *extra)
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 COMMIT_SCHEMA = StructType(
     [
@@ -26,6 +26,7 @@ COMMIT_SCHEMA = StructType(
         StructField("watermark", TimestampNTZType(), True),
         StructField("stream_batch", LongType(), True),
         StructField("note", StringType(), True),
+        StructField("adds", BooleanType(), True),
     ]
 )
 
@@ -42,6 +43,7 @@ class Commit:
     format: str
     watermark: dt.datetime | None
     stream_batch: int | None
+    earlier: tuple[str, ...] = ()  # folders whose rows this version adds to
 
 
 class SnapshotTable:
@@ -75,19 +77,24 @@ class SnapshotTable:
         if row is None or row["c"] is None:
             return None
         c = row["c"]
-        self._known = Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"])
+        earlier = ()
+        if c["adds"]:
+            whole = log.where("not coalesce(adds, false)").agg(F.max("version")).first()[0]
+            rows = log.where((F.col("version") >= (whole or 0)) & (F.col("version") < c["version"])).orderBy("version").select("path").collect()  # one per commit
+            earlier = tuple(r["path"] for r in rows)
+        self._known = Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"], earlier)
         return self._known
 
     def read(self) -> DataFrame | None:
         commit = self.latest()
         if commit is None:
             return None
-        return self._read_path(commit.path, commit.format)
+        return self._read_paths([*commit.earlier, commit.path], commit.format)
 
-    def _read_path(self, path: str, file_format: str) -> DataFrame:
+    def _read_paths(self, paths: list[str], file_format: str) -> DataFrame:
         if file_format == "csv":
-            return self.spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-        return self.spark.read.parquet(path)
+            return self.spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths)
+        return self.spark.read.parquet(*paths)
 
     def seed(self, path: str, watermark: dt.datetime | None = None, note: str = "seed") -> Commit:
         """Register an existing Parquet folder or file as the first version, without copying."""
@@ -104,12 +111,13 @@ class SnapshotTable:
         stream_batch: int | None = None,
         note: str | None = None,
         csv_options: dict[str, str] | None = None,
+        parquet_options: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
     ) -> Commit:
         """Write ``df`` as a new version, then record it in the log."""
         current = self.latest()
         version = 0 if current is None else current.version + 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(version)
         if self.file_format == "csv":
             writer = df.write.option("header", True).option("escape", '"')
             for key, value in (csv_options or {}).items():
@@ -119,22 +127,29 @@ class SnapshotTable:
             writer.mode("errorifexists").csv(folder)
         else:
             writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-            writer.mode("errorifexists").parquet(folder)
+            writer.options(**(parquet_options or {})).mode("errorifexists").parquet(folder)
         return self._record(version, folder, self.file_format, watermark, stream_batch, note)
 
     def append(self, df: DataFrame, *, stream_batch: int | None = None, watermark: dt.datetime | None = None, note: str | None = None) -> Commit:
-        """A new version holding the current rows plus ``df``, without repeated rows.
+        """A new version that adds the rows of ``df`` which the table lacks; earlier rows are not written again.
 
         Used for quarantines, which accumulate across loads and micro-batches;
         appending the same rows twice (a replayed batch) changes nothing.
         """
         current = self.read()
-        rows = df if current is None else current.unionByName(df)
-        return self.commit(rows.distinct(), stream_batch=stream_batch, watermark=watermark, note=note)
+        if current is None:
+            return self.commit(df.distinct(), stream_batch=stream_batch, watermark=watermark, note=note)
+        before = self.latest()
+        folder = self._new_folder(before.version + 1)
+        df.select(*current.columns).subtract(current).write.mode("errorifexists").parquet(folder)
+        return self._record(before.version + 1, folder, "parquet", watermark, stream_batch, note, (*before.earlier, before.path))
 
-    def _record(self, version, path, file_format, watermark, stream_batch, note) -> Commit:
+    def _new_folder(self, version: int) -> str:
+        return f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _record(self, version, path, file_format, watermark, stream_batch, note, earlier=()) -> Commit:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(version, path, file_format, now, watermark, stream_batch, note)]
+        row = [(version, path, file_format, now, watermark, stream_batch, note, bool(earlier))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._known = Commit(version, path, file_format, watermark, stream_batch)
+        self._known = Commit(version, path, file_format, watermark, stream_batch, earlier)
         return self._known

@@ -20,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def content_state(spark: SparkSession, path: str) -> str:
+    """Names the present content of a folder or file by its length and time of change."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return "absent"
+    return f"{files.getContentSummary(place).getLength()}_{files.getFileStatus(place).getModificationTime()}"
+
+
 def read_reports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw report table after the header check: raises naming any missing required column."""
     from wellspring.operators.headers import require_columns

@@ -14,38 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellspring.session import checkpointed
-
-from wellspring.sources.payloads import LANDED_COLUMNS, newest_valid_fetch, parse_payloads, payload_errors, payload_records
+from wellspring.sources.payloads import LANDED_COLUMNS, parse_payloads, payload_errors, payload_records
 from wellspring.sources.snapshots import SnapshotTable
 
 
-def apply_payload_batch(landed: SnapshotTable, rejects: SnapshotTable, payloads: DataFrame, batch_id: int) -> None:
+def apply_payload_batch(landed: SnapshotTable, fetches: SnapshotTable, rejects: SnapshotTable, payloads: DataFrame, batch_id: int) -> None:
+    """Land one micro-batch; a batch id already committed is skipped.
+
+    ``fetches`` keeps the newest valid fetch of each request key, so one whose records all lack a
+    number still holds back older fetches that arrive later.
+    """
     last = landed.latest()
     if last is not None and last.stream_batch is not None and last.stream_batch >= batch_id:
         return
-    parsed = checkpointed(parse_payloads(payloads))
+    parsed = parse_payloads(payloads)
     rejects.append(payload_errors(parsed), stream_batch=batch_id, note="rejected payloads")
-    newest = newest_valid_fetch(parsed).join(parsed.select("payload_id", "fetched_at"), "payload_id")
-    incoming = payload_records(parsed).join(newest.select("request_key", "payload_id"), ["request_key", "payload_id"], "left_semi")
-    incoming = incoming.select(*LANDED_COLUMNS, "fetched_at", "record_index")
+    arrived = parsed.where(F.col("error").isNull()).select("request_key", "fetched_at", "payload_id")
+    known = fetches.read()
+    seen = arrived if known is None else known.unionByName(arrived)
+    newest = seen.groupBy("request_key").agg(F.max(F.struct("fetched_at", "payload_id")).alias("fetch")).select("request_key", "fetch.*")
+    # Committed first: a batch replayed after a failure between both commits finds the same newest fetches.
+    fetches.commit(newest, stream_batch=batch_id, note="newest fetches")
+    newest = fetches.read()
+    merged = payload_records(parsed).select(*LANDED_COLUMNS)
     current = landed.read()
-    if current is None:
-        merged = incoming
-    else:
-        stored_fetch = current.groupBy("request_key").agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"),
-                                                          F.max(F.struct("fetched_at", "payload_id")).alias("_at"))
-        both = stored_fetch.select("request_key", F.col("_at").alias("_stored")).join(
-            newest.select("request_key", F.struct("fetched_at", "payload_id").alias("_new")), "request_key", "full_outer"
-        )
-        winner = both.select(
-            "request_key",
-            F.when(F.col("_stored").isNull() | (F.col("_new").isNotNull() & (F.col("_new") > F.col("_stored"))), F.col("_new.payload_id"))
-            .otherwise(F.col("_stored.payload_id"))
-            .alias("payload_id"),
-        )
-        merged = current.unionByName(incoming).join(winner, ["request_key", "payload_id"], "left_semi")
-    landed.commit(merged, stream_batch=batch_id, note="stream batch")
+    if current is not None:
+        merged = current.unionByName(merged)
+    landed.commit(merged.join(newest, ["request_key", "payload_id"], "left_semi").select(*LANDED_COLUMNS), stream_batch=batch_id, note="stream batch")
 
 
 def stream_series_payloads(
@@ -53,6 +48,7 @@ def stream_series_payloads(
     source_dir: str,
     schema: StructType,
     landed: SnapshotTable,
+    fetches: SnapshotTable,
     rejects: SnapshotTable,
     checkpoint_dir: str,
     files_per_batch: int = 1,
@@ -60,11 +56,10 @@ def stream_series_payloads(
     """Run the stream until every arrived file is landed, then return the landed records."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_payload_batch(landed, rejects, df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_payload_batch(landed, fetches, rejects, df, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = landed.read()
-    return current.select(*LANDED_COLUMNS)
+    return landed.read()
