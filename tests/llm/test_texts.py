@@ -127,6 +127,28 @@ def test_later_copies_of_line_passages_go_and_single_lines_stay(docs, rows):
         assert len(lines) + kept[i]["lines_removed"] == 15 and [x for x in text[i].split("\n") if x in lines] == lines
 
 
+def test_short_line_passages_between_differing_text_are_removed(spark):
+    rng = random.Random(8)
+    passages = [[" ".join(_words(rng, rng.randint(1, 30))) for _ in range(n)] for n in (2, 2, 3, 4, 5, 6)]
+    texts = []
+    for _ in range(12):
+        lines = [" ".join(_words(rng, 6))]
+        for passage in rng.sample(passages, 4):
+            lines += [*passage, *(" ".join(_words(rng, 6)) for _ in range(rng.randint(1, 3))), "", ""]
+        texts.append(lines)
+    texts += [["again and again"] * 9, ["a", "b"], ["a", "b"]]
+    spans = [(d, i, j) for d, lines in enumerate(texts) for i in range(len(lines)) for j in range(i + 2, len(lines) + 1) if len(" ".join(lines[i:j]).split()) >= 8]
+    first, gone = {}, set()
+    for d, i, j in spans:
+        of, start = first.setdefault(tuple(texts[d][i:j]), (d, i))
+        if of != d or i >= start + j - i:
+            gone |= {(d, line) for line in range(i, j)}
+    frame = spark.createDataFrame([(d, "\n".join(lines)) for d, lines in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(frame).collect()}
+    assert got == {d: "\n".join(x for i, x in enumerate(lines) if (d, i) not in gone) for d, lines in enumerate(texts)}
+    assert sum(line in got[d].split("\n") for d in range(12) for p in passages if len(" ".join(p).split()) >= 8 for line in p) == sum(len(p) for p in passages if len(" ".join(p).split()) >= 8)
+
+
 def test_licences_are_found_exactly_and_with_errors(spark):
     texts = [(1, "Under the MIT-License. mit license"), (2, "gnu general pulbic license"), (3, "emit license"), (4, None), (5, "Licensed under the Apache Lisense")]
     got = {r["doc_id"]: r for r in license_summary(scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"))).collect()}
