@@ -16,7 +16,7 @@ from wellspring.llm.mixing import mix_sources, mixed_copies, word_count
 from wellspring.llm.near_duplicates import near_duplicates
 from wellspring.llm.packing import pack_documents
 from wellspring.llm.repeated_text import remove_repeated_text
-from wellspring.llm.surrogates import replace_personal_data
+from wellspring.llm.surrogates import replace_personal_data, surrogate
 from wellspring.llm.toxicity import fit, learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, component_id string"
@@ -170,6 +170,20 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert got[3]["text"] is None and got[4]["text"] == texts[3][1] and got[4]["entities"] == 0
 
 
+def test_surrogates_do_not_run_out(spark):
+    # addresses and names made up for the test: more than there are surrogates of the shortest form
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.org" for a in letters for b in letters]
+    names = ["".join(letters[i // 26**k % 26] for k in range(4)).capitalize() for i in range(66_000)]
+    frame = spark.createDataFrame([(1, " ".join([*mails, "-@-.org"])), (2, "\n".join(f"Dr {name}" for name in names))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in replace_personal_data(frame, b"key").collect()}
+    made = got[1].split(" ")
+    assert len(set(made)) == len(mails) + 1 and not set(made) & {*mails, "-@-.org"} and all(m.endswith(".org") for m in made)
+    made = [line.removeprefix("Dr ") for line in got[2].split("\n")]
+    assert len(set(made)) == len(names) and not set(made) & set(names)
+    assert ":" in surrogate("ip", "10.1.2.3", b"key", 8)
+
+
 def test_pairs_of_terms_are_learned_that_linear_weights_miss():
     rng = np.random.default_rng(1)
     documents, labels = [], []

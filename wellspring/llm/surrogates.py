@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,6 +33,8 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items())
 HINT, WORD_END = re.compile(r"[\d@]"), re.compile(r"\s|$")
 SYLLABLES = {"latin": ("ba de fi go lu ma ne pi ro su ta ve wi zo ha ke".split(), "n", "a"), "cyrillic": ("ба де фи го лу ма не пи ро су та ве ви зо ха ке".split(), "н", "а")}
 
+TRIES = 8  # surrogates tried before they get one character longer
+
 
 def _digits(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
     """An endless stream of pseudo-random bytes that only the key reproduces."""
@@ -41,29 +45,39 @@ def _digits(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
 
 
 def _name(word: str, role: str, key: bytes, attempt: int) -> str:
-    stream = _digits(key, role, word.casefold(), attempt)
+    stream = _digits(key, role, word, attempt)
     syllables, male, female = SYLLABLES["cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"]
-    made = "".join(syllables[next(stream) % 16] for _ in range(4)) + {"m": male, "f": female}.get(role, "")
-    return made.upper() if word.isupper() and len(word) > 1 else made.capitalize()
+    return "".join(syllables[next(stream) % 16] for _ in range(4 + attempt)) + {"m": male, "f": female}.get(role, "")
+
+
+def _cased(made: str, name: str) -> str:
+    return made.upper() if name.isupper() and len(name) > 1 else made.capitalize()
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """A replacement of the same kind, script and format: digits for digits, letters of equal case for letters.
 
     Country codes, separators and the domain's last part stay; each number of an IP address stays below 256.
-    A person's entry is ``role:name`` with the role m, f or n (given name by gender of the title) or s (surname).
+    A person's entry is ``role:name`` with the role m, f or n (given name by gender of the title) or s (surname); name and
+    surrogate are in lower case.
+
+    Free surrogates never run out: names get a syllable longer with each attempt. Other values keep their length
+    for ``TRIES`` attempts, which fail only if most values of the format are in use, and then grow by a character per
+    ``TRIES`` attempts. IP addresses then become private IPv6 addresses.
     """
     if kind == "person":
         role, _, name = value.partition(":")
         return _name(name, role, key, attempt)
     stream = _digits(key, kind, value, attempt)
+    if kind == "ip" and attempt >= TRIES:
+        return str(ipaddress.IPv6Address(b"\xfd" + bytes(islice(stream, 15))))
     if kind == "ip":
         return ".".join(str(next(stream)) for _ in range(4))
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value)
     keep = len(re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]) if kind == "number" else 0
     end = value.rfind(".") if kind == "email" else len(value)
     out = [value[:keep]]
-    for c in value[keep:end]:
+    for c in value[keep:end] + ("0" if kind == "number" else "a") * (attempt // TRIES):
         if hexadecimal:
             made = "0123456789abcdef"[next(stream) % 16]
             out.append(made.upper() if value.isupper() else made)
@@ -87,7 +101,7 @@ def entities(match: re.Match) -> list[tuple[str, str, str]]:
         return [(kind, text, text)]
     title, *names = re.split("[ -]", text)
     role = TITLES[title.rstrip(".")]
-    return [(kind, f"{role if i < len(names) - 1 else 's'}:{name}", name) for i, name in enumerate(names)]
+    return [(kind, f"{role if i < len(names) - 1 else 's'}:{name.casefold()}", name) for i, name in enumerate(names)]
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -133,7 +147,7 @@ def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]
         out.append(match[0][:at])
         for (_, _, name), new in zip(found, made):
             begin = match[0].index(name, at) if name else at
-            out += [match[0][at:begin], new]
+            out += [match[0][at:begin], _cased(new, name)]
             at = begin + len(name)
         return "".join(out) + match[0][at:]
 
@@ -148,7 +162,7 @@ def _settled_attempts(found: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``entry`` and ``attempt`` of the entries whose first surrogate was taken.
 
     A surrogate is taken if it is a real entry of its kind or another entry with a smaller hash has it. Each round
-    tries the next surrogate for those only; the number that collide again falls by orders of magnitude.
+    tries the next surrogate for those only. As surrogates get longer with the attempts, all find a free one.
     """
 
     @F.pandas_udf("string")
