@@ -170,6 +170,16 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert got[3]["text"] is None and got[4]["text"] == texts[3][1] and got[4]["entities"] == 0
 
 
+def test_names_are_replaced_where_they_stand_without_title(spark):
+    # names made up for the test
+    text = "Berg came. Dr Anna Berg spoke to Mr Lee-Holt. Berg's talk, said HOLT, was long; Anna left the Bergen iceberg, berg@example.org."
+    got = replace_personal_data(spark.createDataFrame([(1, text), (2, "Berg alone")], "doc_id long, text string"), b"key").orderBy("doc_id").collect()
+    anna, berg, lee, holt = (surrogate("person", e, b"key").capitalize() for e in ("n:anna", "s:berg", "m:lee", "s:holt"))
+    mail = surrogate("email", "berg@example.org", b"key")
+    assert got[0]["text"] == f"{berg} came. Dr {anna} {berg} spoke to Mr {lee}-{holt}. {berg}'s talk, said {holt.upper()}, was long; {anna} left the Bergen iceberg, {mail}."
+    assert got[0]["entities"] == 7 and got[1]["text"] == "Berg alone"
+
+
 def test_surrogates_do_not_run_out(spark):
     # addresses and names made up for the test: more than there are surrogates of the shortest form
     letters = "abcdefghijklmnopqrstuvwxyz"

@@ -30,6 +30,9 @@ PATTERNS = {
     "person": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?:[^\W\d_a-zа-я][^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я][^\W\d_]))?){{1,3}}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
+# In texts with titled names, also any capitalised word, which may be one of them.
+PERSON = re.compile(f"(?P<person>{PATTERNS['person']})")
+MENTION = re.compile(rf"{ENTITY.pattern}|(?<!\w)(?P<word>[^\W\d_a-zа-я][^\W\d_]+)(?!\w)")
 HINT, WORD_END = re.compile(r"[\d@]"), re.compile(r"\s|$")
 SYLLABLES = {"latin": ("ba de fi go lu ma ne pi ro su ta ve wi zo ha ke".split(), "n", "a"), "cyrillic": ("ба де фи го лу ма не пи ро су та ве ви зо ха ке".split(), "н", "а")}
 
@@ -94,7 +97,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
 def entities(match: re.Match) -> list[tuple[str, str, str]]:
     """(kind, entry, text) of the parts of a match that are replaced: names word by word, else the whole match.
 
-    A name's words are entries of their own, so that a later mention by surname alone is replaced alike.
+    A name's words are entries of their own, so that a mention by surname alone is replaced alike.
     """
     kind, text = match.lastgroup, match[0]
     if kind != "person":
@@ -133,11 +136,26 @@ def find_entities(text: str) -> Iterator[tuple[str, str, str]]:
 
 
 def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, int]:
-    """The text with surrogates, and how many entities it had."""
+    """The text with surrogates, and how many entities it had.
+
+    Names that stand after a title are replaced in the whole text, with or without one. If a name has several
+    surrogates, for different titles, a mention without title takes that of the last titled one before it.
+    """
     count = 0
+    named: dict[str, str] = {}
+    if any(title in text for title in TITLES):
+        for match in PERSON.finditer(text):
+            for _, entry, name in entities(match):
+                named.setdefault(name.casefold(), entry)
 
     def replaced(match: re.Match) -> str:
         nonlocal count
+        if match.lastgroup == "word":
+            entry = named.get(match[0].casefold())
+            if entry is None or match[0].islower():
+                return match[0]
+            count += 1
+            return _cased(surrogate("person", entry, key, attempts.get(("person", entry), 0)), match[0])
         count += 1
         found = entities(match)
         made = [surrogate(kind, entry, key, attempts.get((kind, entry), 0)) for kind, entry, _ in found]
@@ -145,15 +163,17 @@ def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]
             return made[0]
         out, at = [], match[0].index(" ") + 1
         out.append(match[0][:at])
-        for (_, _, name), new in zip(found, made):
+        for (_, entry, name), new in zip(found, made):
+            named[name.casefold()] = entry
             begin = match[0].index(name, at) if name else at
             out += [match[0][at:begin], _cased(new, name)]
             at = begin + len(name)
         return "".join(out) + match[0][at:]
 
+    pattern = MENTION if named else ENTITY
     out, done = [], 0
     for start, end in stretches(text):
-        out += [text[done:start], ENTITY.sub(replaced, text[start:end])]
+        out += [text[done:start], pattern.sub(replaced, text[start:end])]
         done = end
     return "".join(out) + text[done:], count
 
@@ -186,8 +206,8 @@ def _settled_attempts(found: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, ``text`` with surrogates and ``entities`` (long), one row per document.
 
-    E-mail and IP addresses, phone, card and other numbers of seven digits or more, secrets, and names after a title are
-    replaced everywhere by values that depend on ``key`` and the original only. Over all documents, different originals
+    E-mail and IP addresses, phone, card and other numbers of seven digits or more, secrets, and names after a title (with
+    their other mentions in the same text) are replaced everywhere by values that depend on ``key`` and the original only. Over all documents, different originals
     of a kind have different surrogates, none of which is an original. Only originals whose first surrogate was
     taken need a lookup; all others are made where they stand.
 
