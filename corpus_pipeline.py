@@ -21,9 +21,9 @@ from wellspring.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are not more likely toxic than clean: all of them if there are no labels to learn from."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, model).where("toxicity <= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_toxic
 from wellspring.llm.licenses import license_summary, scan_licenses
 from wellspring.llm.line_chunks import remove_repeated_lines
 from wellspring.llm.mixing import mix_sources, mixed_copies, word_count
@@ -217,6 +218,12 @@ def test_toxicity_separates_held_out_documents(spark, data_root):
     assert area > 0.95
 
 
+@pytest.mark.parametrize("labels", [[], [(10**6, 1)], [(12, 1), (13, 1), (14, 1), (15, 1), (16, 1), (17, 1), (18, 1)]])
+def test_documents_stay_without_labels_to_learn_from(spark, docs, rows, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == len(rows)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

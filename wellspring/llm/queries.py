@@ -38,7 +38,7 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model learned from labels outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, learn_toxicity(docs, read_table(spark, data_dir, "labels")))
-    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") > 0.5).cast("int").alias("predicted"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

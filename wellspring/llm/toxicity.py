@@ -58,8 +58,11 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 8, least: i
 
     Terms in fewer than ``least`` documents get no weight, nor do those whose share of documents differs
     between the classes no more than the luckiest of as many random terms would. Both classes count alike, so a
-    score of one half separates them however rare toxic documents are.
+    score of one half separates them however rare toxic documents are. With documents of one class only, nothing is
+    learned and all scores are one half.
     """
+    if len(np.unique(labels)) < 2:
+        return FactorizationMachine(np.empty(0, np.uint32), 0.0, np.empty(0), np.empty((0, rank)))
     lengths = np.fromiter(map(len, documents), np.int64, len(documents))
     flat = np.concatenate([*documents, np.empty(0, np.uint32)])
     found, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
@@ -113,7 +116,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
     """Fit on at most ``documents`` labelled documents outside the held-out fifth.
 
     The sample is fixed: of each class, the documents with the smallest hashed ids. Labels other than
-    0 and 1 and labels without a document are ignored. Without any label all scores are one half.
+    0 and 1 and labels without a document are ignored. Without labels of both classes all scores are one half.
     """
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").where(~held_out("labelled"))
     known = known.distinct().withColumn("turn", F.xxhash64("labelled", F.lit(5)))
