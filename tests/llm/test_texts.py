@@ -113,8 +113,11 @@ def test_mix_meets_its_targets(docs):
     assert (mixed["mix_taken"] <= 2 * mixed["mix_size"]).all()
     copies = mixed_copies(docs)
     assert copies.columns == docs.columns
-    assert copies.selectExpr("*").agg({"*": "count"}).first()[0] > 0
-    assert sum(r[0] for r in copies.select(word_count("text")).collect()) == mixed["mix_taken"].sum()
+    expected = Counter()
+    for text, size, taken in zip(mixed["text"], mixed["mix_size"], mixed["mix_taken"]):
+        expected[text] += int(taken / size + 0.5) if size else 0
+    assert (mixed["mix_taken"] % mixed["mix_size"].clip(1) > 0).any() and Counter(r["text"] for r in copies.collect()) == +expected
+    assert sum(r[0] for r in copies.select(word_count("text")).collect()) == sum(n * len(text.split()) for text, n in (+expected).items())
 
 
 def test_later_copies_of_line_passages_go_and_single_lines_stay(docs, rows):

@@ -138,14 +138,9 @@ def _with_cuts(sized: DataFrame, rates: DataFrame, most: float) -> DataFrame:
 def mixed_copies(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: a row for each copy that the mix takes, with the columns of ``docs``.
 
-    A document taken in part ends after the wanted words, which single spaces then separate.
+    Documents are taken whole: the one of which :func:`mix_sources` takes a part gives a whole copy or none for it,
+    whichever is nearer.
     """
+    copies = F.floor(F.col("mix_taken") / F.col("mix_size") + 0.5).cast("int")
     mixed = mix_sources(docs, **options).where("mix_taken > 0")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int"))
-    rows = mixed.withColumn("mix_copy", F.explode(copies))
-    words = F.least(F.col("mix_size"), F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")).cast("int")
-    cut = F.array_join(F.slice(F.split(F.regexp_replace("text", f"^[{SPACE}]+", ""), f"[{SPACE}]+"), F.lit(1), words), " ")
-    rows = rows.withColumn("text", F.when(words < F.col("mix_size"), cut).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*docs.columns)
