@@ -7,20 +7,25 @@ spans and tokens.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.llm.filter_audit import count_failures, filter_interactions
 from wellspring.llm.licenses import license_summary, scan_licenses
 from wellspring.llm.line_chunks import remove_repeated_lines
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import near_duplicates
 from wellspring.llm.packing import pack_documents
+from wellspring.llm.repeated_passages import remove_repeated_passages
 from wellspring.llm.repeated_text import remove_repeated_text
 from wellspring.llm.surrogates import replace_personal_data
 from wellspring.llm.toxicity import held_out, learn_toxicity, score_toxicity
 from wellspring.llm.vector_duplicates import near_duplicate_vectors
 from wellspring.llm.vector_search import top_k, whole_vectors
-from wellspring.sources.tables import read_table
+from wellspring.session import storage_root
+from wellspring.sources.tables import read_table, table_path
 
 
 def run_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +82,15 @@ def run_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each document loses because 200 bytes around them occur elsewhere too."""
     kept = remove_repeated_text(read_table(spark, data_dir, "documents"), size=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses because a window of 35 words around them occurs elsewhere too."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), size=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of each of their orders."""
+    folder = f"{storage_root(spark)}/corpus/filter_audit/{uuid.uuid4().hex}"
+    return filter_interactions(count_failures(spark, table_path(data_dir, "documents"), read_table(spark, data_dir, "labels"), folder))
