@@ -66,14 +66,21 @@ class SmallestIds(dict):
         self.changes[part, mask | COPY, *labels] += n
 
 
-def _judge(buckets: int):
-    """Filter results of a batch of texts. Its own copies are settled here, so a text sends one row however often it occurs."""
+def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A hash of each text and the filters it fails."""
+    for batch in batches:
+        hashes = [hashlib.blake2b(text, digest_size=16).digest() for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "part": batch["part"], "text": hashes, "mask": [failures(text) for text in batch["text"]]})
+
+
+def _settle(buckets: int):
+    """Count the copies within a batch, so that a text sends one row however often it occurs there."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = SmallestIds()
-            for doc_id, text, part, good, toxic in zip(batch["doc_id"], batch["text"], batch["part"], batch["good"], batch["toxic"]):
-                seen.add(hashlib.blake2b(text, digest_size=16).digest(), doc_id, (part, failures(text), good, toxic))
+            for text, doc_id, *kind in zip(*(batch[c] for c in ("text", "doc_id", *KIND))):
+                seen.add(text, doc_id, tuple(kind))
             rows = [(int.from_bytes(text[:8]) % buckets, text, i, *kind, n) for text, (i, kinds) in seen.items() for kind, n in kinds.items()]
             rows += [(k % buckets, None, None, *kind, n) for k, (kind, n) in enumerate(seen.changes.items()) if kind[1] & COPY and n]
             yield pd.DataFrame(rows, columns=["bucket", "text", "doc_id", *KIND, "n"]).astype({"doc_id": "Int64"})
@@ -117,12 +124,11 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, folder: st
     marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max(F.expr("quality <=> 1")).alias("good"), F.max(F.expr("toxic <=> 1")).alias("toxic"))
     docs = spark.readStream.schema(spark.read.parquet(path).select("doc_id", "text", "source").schema).option("maxFilesPerTrigger", files_per_batch)
     docs = docs.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern may also match a single file
-    docs = docs.join(marks, F.col("doc_id") == F.col("labelled"), "left").select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-        F.coalesce("source", F.lit("")).alias("part"), F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"),
-    )
-    judged = docs.mapInPandas(_judge(buckets), f"bucket long, text binary, doc_id long, {CHANGES}")
-    counted = judged.groupBy("bucket").applyInPandasWithState(_count, CHANGES, "texts binary", "append", GroupStateTimeout.NoTimeout)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    judged = docs.mapInPandas(_judge, "doc_id long, part string, text binary, mask int").join(marks, F.col("doc_id") == F.col("labelled"), "left")
+    judged = judged.select("text", "doc_id", "part", "mask", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
+    settled = judged.mapInPandas(_settle(buckets), f"bucket long, text binary, doc_id long, {CHANGES}")
+    counted = settled.groupBy("bucket").applyInPandasWithState(_count, CHANGES, "texts binary", "append", GroupStateTimeout.NoTimeout)
     stream = counted.writeStream.format("parquet").option("path", f"{folder}/changes").option("checkpointLocation", f"{folder}/checkpoint")
     stream.trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(CHANGES).parquet(f"{folder}/changes").groupBy(*KIND).agg(F.sum("n").alias("n")).where("n != 0")
