@@ -19,7 +19,7 @@ SEED = 12  # words that choose the index of a window
 INDEXED = 8000  # stretches of text in one index, about
 CROWD = 500  # different stretches around one seed, beyond which its windows are counted one by one
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-RUNS = "place long, seed long, content long, content2 long, first int, windows int"
+RUNS = "place long, seed long, content long, first int, windows int"
 
 
 def word_hashes(text: bytes, hashes: PrefixHashes) -> np.ndarray:
@@ -64,7 +64,7 @@ def seed_runs(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def _runs(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, digest = PrefixHashes(), xxhash.xxh3_128_digest
+        hashes, digest = PrefixHashes(), xxhash.xxh3_64_intdigest
         for batch in batches:
             places, found, contents = [], [], []
             for place, text in zip(batch["place"], batch["text"]):
@@ -76,10 +76,8 @@ def _runs(size: int):
                 contents += [digest(raw[a:b]) for a, b in zip((8 * first).tolist(), (8 * (first + windows - 1 + size)).tolist())]
                 found.append((seed.view(np.int64), first, windows))
                 places.append(np.full(len(first), place))
-            content = np.frombuffer(b"".join(contents), np.int64).reshape(-1, 2)
             seed, first, windows = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]) for i in range(3))
-            yield pd.DataFrame({"place": np.concatenate([*places, np.empty(0, np.int64)]), "seed": seed, "content": content[:, 0], "content2": content[:, 1],
-                                "first": first.astype("i4"), "windows": windows.astype("i4")})
+            yield pd.DataFrame({"place": np.concatenate([*places, np.empty(0, np.int64)]), "seed": seed, "content": np.array(contents, np.uint64).view(np.int64), "first": first.astype("i4"), "windows": windows.astype("i4")})
 
     return run
 
@@ -165,10 +163,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     texts = texts.withColumn("place", F.xxhash64("doc_id", "text"))
     runs = texts.where(F.length("text") >= 2 * size - 1).select("place", "text").mapInPandas(_runs(size), RUNS)
-    seeds = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    seeds = checkpointed(runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"))  # written, so that Spark can split the join on a common seed
     runs = checkpointed(runs.join(seeds, "seed"))
 
-    stretch = ["seed", "content", "content2"]
+    stretch = ["seed", "content"]
     different = checkpointed(runs.groupBy(*stretch).agg(F.count("*").alias("copies"), F.min(F.struct("place", "first", "windows")).alias("one")))
     buckets = different.count() // INDEXED + 1
     crowds = different.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("seed", F.lit(-1).alias("crowd"))
