@@ -7,6 +7,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,15 +31,24 @@ SPELLING = {b: chr(b) for b in _VISIBLE} | {b: chr(0x100 + i) for i, b in enumer
 PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
 
+class Places(dict):
+    """A place for each word, in the order in which they were first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 class WordTokens:
     """Token ids of whole texts, with the ids of each white-space-separated word looked up once.
 
     The tokenizer drops white space and never joins across it, so a text's ids are
     those of its words in sequence. It takes letters and a final full stop or comma apart and leaves
     lower-case Latin letters as they are, so the common words go straight to its merges; all others go through its every step.
+    When more than ``LIMIT`` words are known, the half that was in the fewest texts is forgotten.
     """
 
-    LIMIT = 250_000
+    LIMIT = 600_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -45,11 +56,23 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids if mark else [] for mark in ("", ".", ",")}
-        self.clear()
-
-    def clear(self) -> None:
-        self.index: dict[bytes, int] = {}
+        self.index = Places()
         self.starts, self.flat = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self.texts = np.empty(0, np.uint32)  # that each word was in
+
+    def forget(self) -> None:
+        kept = np.sort(np.argsort(self.texts, kind="stable")[len(self.texts) // 2 :])
+        words = list(self.index)
+        self.index = Places({words[i]: place for place, i in enumerate(kept.tolist())})
+        self.starts, self.flat = self._joined(kept)
+        self.texts = self.texts[kept] // 2
+
+    def _joined(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ends (after a 0) and ids of the words at the given places, one after the other."""
+        first = self.starts[at]
+        n = self.starts[at + 1] - first
+        ends = np.concatenate([[0], np.cumsum(n)])
+        return ends, self.flat[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])]
 
     @staticmethod
     def words(text: bytes) -> list[bytes]:
@@ -65,31 +88,32 @@ class WordTokens:
             letters = "".join(map(SPELLING.__getitem__, letters.encode()))
         return [token.id for token in self.merge(letters)] + self.marks[mark]
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Tokenize the words that are new."""
+    def ids(self, texts: list[bytes], end: int) -> list[np.ndarray]:
+        """The token ids of each text and then ``end``. Words are tokenized when they are new."""
         if len(self.index) > self.LIMIT:
-            self.clear()
-        fresh = list(set().union(*texts).difference(self.index))
-        if not fresh:
-            return
-        ids = [self.word_ids(word.decode()) for word in fresh]
-        self.index.update(zip(fresh, range(len(self.index), len(self.index) + len(fresh))))
-        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            self.forget()
+        known, places = len(self.index), []
+        for text in texts:
+            words = self.words(text)
+            places.append(np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)))
+        fresh = [self.word_ids(word.decode()) for word in islice(self.index, known, None)]
+        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh)))
         self.starts = np.concatenate([self.starts, ends])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32)])
-
-    def ids(self, words: list[bytes], end: int) -> np.ndarray:
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        first = self.starts[at]
-        n = self.starts[at + 1] - first
-        done = np.cumsum(n)
-        total = int(done[-1]) if len(done) else 0
-        out = np.empty(total + 1, "<u4")
-        out[:total] = self.flat[np.repeat(first - done + n, n) + np.arange(total)]
-        out[total] = end
+        self.flat = np.concatenate([self.flat, np.fromiter((i for x in fresh for i in x), np.uint32)])
+        self.texts = np.concatenate([self.texts, np.zeros(len(fresh), np.uint32)])
+        out = []
+        for at in places:
+            self.texts[at] += 1
+            out.append(np.append(self._joined(at)[1], np.uint32(end)).astype("<u4", copy=False))
         return out
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The words known to this Python process, which Spark uses for many tasks."""
+    return WordTokens(path)
+
+
 def pack_lengths(lengths: list[int], longest: int) -> list[list[tuple[int, int, int]]]:
     """Windows of (item, start, length) pieces, each window's total a power of two up to ``longest``.
 
@@ -159,15 +183,13 @@ def step_groups(windows: list[list[tuple[int, int, int]]]) -> list[int]:
 
 def _packer(path: str, longest: int, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = WordTokens(path)
+        tokens = word_tokens(path)
         base = TaskContext.get().partitionId() << 36  # leaves room for 2^36 windows in a partition
         sequence = group = base
         for batch in batches:
             texts, ids = [text or b"" for text in batch["text"]], []
             for part in slices(texts):
-                words = [tokens.words(text) for text in texts[part]]
-                tokens.learn(words)
-                ids += [tokens.ids(w, end) for w in words]
+                ids += tokens.ids(texts[part], end)
             windows = pack_lengths([len(x) for x in ids], longest)
             doc_ids, rows = batch["doc_id"].tolist(), []
             steps = step_groups(windows)
