@@ -1,6 +1,6 @@
 """Query name to runner, for tests that drive the library the way users do."""
 
-from wellspring.plans import cleaning_jobs, field_views, loads, operator_views, reports, series_views
+from wellspring.plans import change_views, cleaning_jobs, field_views, loads, operator_views, reporting_gaps, reports, series_history, series_views
 from wellspring.sources import payload_jobs
 
 RUNNERS = {
@@ -45,4 +45,8 @@ RUNNERS = {
     "report_lateness": operator_views.run_report_lateness,
     "quota_headroom": series_views.run_quota_headroom,
     "revision_audit": cleaning_jobs.run_revision_audit,
+    "series_history": series_history.run_series_history,
+    "reporting_gaps": reporting_gaps.run_reporting_gaps,
+    "price_lead_correlation": change_views.run_price_lead_correlation,
+    "production_change_drivers": change_views.run_production_change_drivers,
 }

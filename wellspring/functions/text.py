@@ -57,3 +57,13 @@ def clean_reason_stored(c: Column | str) -> Column:
     """Shut-in reason as the stored table holds it: stripped, NULL when empty."""
     staged = clean_reason_staged(c)
     return F.when(staged != "", staged)
+
+
+def composed(c: Column | str) -> Column:
+    """The text in composed Unicode form (NFC), so that a letter and its accent are one character however they were typed.
+
+    ASCII text is composed already. NULL stays NULL.
+    """
+    text = _col(c)
+    compose = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))  # comes with Spark
+    return F.when(text.rlike(r"[^\x00-\x7F]"), compose).otherwise(text)

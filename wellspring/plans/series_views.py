@@ -30,15 +30,18 @@ ROLLING_ROWS = 12
 LAG_ROWS = 12
 
 
-def latest_delivery_values(kept: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Per key and period, the kept value of the last file to deliver it.
+def with_delivery_order(kept: DataFrame) -> DataFrame:
+    """Kept rows with ``_file_order``, by which later deliveries come later: the file's first kept line.
 
-    Files are ordered by their first kept line; a file keeps at most one row per
-    month, so the per-file window is bounded by the number of months.
+    A file keeps at most one row per month, so its window is bounded by the number of months.
     """
-    with_order = kept.withColumn("_file_order", F.min("line_id").over(Window.partitionBy("file_name")))
+    return kept.withColumn("_file_order", F.min("line_id").over(Window.partitionBy("file_name")))
+
+
+def latest_delivery_values(kept: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Per key and period, the kept value of the last file to deliver it."""
     return (
-        with_order.groupBy(*key_cols, "period")
+        with_delivery_order(kept).groupBy(*key_cols, "period")
         .agg(F.max_by(F.struct("value", "line_id", "file_name"), F.struct("_file_order", "line_id")).alias("w"))
         .select(*key_cols, "period", F.col("w.value").alias("value"), F.col("w.line_id").alias("line_id"))
     )
