@@ -46,6 +46,14 @@ def stored_shut_in(nameplate: Column, production: Column) -> Column:
     )
 
 
+def distinct_lines(reports: DataFrame) -> DataFrame:
+    """Raw report lines without the copies of a line, which are equal in every column.
+
+    Done before parsing, the shuffle also spreads the parsing over all tasks, however the files are cut.
+    """
+    return reports.dropDuplicates(["line_id"])
+
+
 def typed_field_rows(clean: DataFrame) -> DataFrame:
     """Clean field rows in stored types, one row per line_id; ``line_id`` is kept for ordering."""
     production = to_decimal("production_kbd", 10, 3)

@@ -17,7 +17,7 @@ from wellspring.functions.text import clean_name, clean_reason_staged, clean_rea
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import MissingColumns, REQUIRED_COLUMNS, missing_columns, normalize_headers
-from wellspring.operators.stored_rows import constraint_violations, shut_in_both, typed_field_rows, typed_tables
+from wellspring.operators.stored_rows import constraint_violations, distinct_lines, shut_in_both, typed_field_rows, typed_tables
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
@@ -142,6 +142,11 @@ def clean_fields_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))
 
 
+def distinct_fields_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows, one per line_id."""
+    return fc.clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS)))
+
+
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headered clean field file as a new version and report the field summary."""
     clean = checkpointed(clean_fields_plan(spark, data_dir))
@@ -190,15 +195,15 @@ def run_quota_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_tables(clean_fields_plan(spark, data_dir))
+    return typed_tables(distinct_fields_plan(spark, data_dir))
 
 
 def run_shut_in_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shut_in_both(clean_fields_plan(spark, data_dir))
+    return shut_in_both(distinct_fields_plan(spark, data_dir))
 
 
 def run_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraint_violations(typed_field_rows(clean_fields_plan(spark, data_dir)))
+    return constraint_violations(typed_field_rows(distinct_fields_plan(spark, data_dir)))
 
 
 CLEAN_FIELDS_SCHEMA = (

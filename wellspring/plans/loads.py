@@ -26,13 +26,14 @@ from wellspring.operators.stored_rows import (
     ORDER_COLUMN,
     ConstraintViolation,
     constraint_violations,
+    distinct_lines,
     key_defaults,
     raise_on_violations,
     stored_shut_in,
     typed_field_rows,
     with_line_order,
 )
-from wellspring.plans.series_views import AMOUNT, PRICE_SOURCE, QUOTA_SOURCE, national_batch, price_batch, quota_batch
+from wellspring.plans.series_views import AMOUNT, BENCHMARK_SERIES, NATIONAL_PATTERN, PRICE_SOURCE, QUOTA_SOURCE, national_batch, price_batch, quota_batch
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.payloads import land_series_payloads
 from wellspring.sources.snapshots import SnapshotTable
@@ -184,16 +185,22 @@ def load_fields(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | N
 # --- runners over a data folder ----------------------------------------------------------
 
 
-def _series_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series_lines(read_table(spark, data_dir, SERIES_ROWS)).kept
+def _price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept lines of the benchmark price; the filter reaches the scan."""
+    return clean_series_lines(read_table(spark, data_dir, SERIES_ROWS).where(F.col("series_id") == BENCHMARK_SERIES)).kept
+
+
+def _national_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept lines of every country's production. Files hold one series, so the others need no cleaning."""
+    return clean_series_lines(read_table(spark, data_dir, SERIES_ROWS).where(F.col("series_id").rlike(NATIONAL_PATTERN))).kept
 
 
 def run_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_prices(job_table(spark, data_dir, "load_prices", "brent_prices"), _series_kept(spark, data_dir))
+    return load_prices(job_table(spark, data_dir, "load_prices", "brent_prices"), _price_lines(spark, data_dir))
 
 
 def run_load_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_national(job_table(spark, data_dir, "load_national", "national_production"), _series_kept(spark, data_dir))
+    return load_national(job_table(spark, data_dir, "load_national", "national_production"), _national_lines(spark, data_dir))
 
 
 def run_load_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +217,7 @@ def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored field table after the load; unchanged when the batch breaks a constraint."""
     table = _field_table(spark, data_dir, "load_fields")
     try:
-        return load_fields(table, clean_fields(read_reports(spark, data_dir, FIELD_REPORTS)))
+        return load_fields(table, clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS))))
     except ConstraintViolation as refused:
         log.warning("%s", refused)
         return table.read()
@@ -222,10 +229,10 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: job_table(spark, data_dir, job, name) for name in TABLE_NAMES}
     tables["production_by_field"] = _field_table(spark, data_dir, job)
     steps = [
-        ("brent_prices", lambda: load_prices(tables["brent_prices"], _series_kept(spark, data_dir))),
-        ("national_production", lambda: load_national(tables["national_production"], _series_kept(spark, data_dir))),
+        ("brent_prices", lambda: load_prices(tables["brent_prices"], _price_lines(spark, data_dir))),
+        ("national_production", lambda: load_national(tables["national_production"], _national_lines(spark, data_dir))),
         ("opec_quotas", lambda: load_quotas(tables["opec_quotas"], clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))),
-        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(read_reports(spark, data_dir, FIELD_REPORTS)))),
+        ("production_by_field", lambda: load_fields(tables["production_by_field"], clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS))))),
     ]
     inputs = {"brent_prices": SERIES_ROWS, "national_production": SERIES_ROWS, "opec_quotas": QUOTA_REPORTS, "production_by_field": FIELD_REPORTS}
     for name, step in steps:
@@ -254,7 +261,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed batch into the stored field table (no constraint gate) and write a new snapshot."""
     table = _field_table(spark, data_dir, "upsert_fields")
-    typed = checkpointed(typed_field_rows(clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))))
+    typed = checkpointed(typed_field_rows(clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS)))))
     merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), now_utc())
     table.commit(merged, watermark=table.latest().watermark, note="upsert")
     return table.read()
@@ -264,7 +271,7 @@ INSERT_DEFAULTS_LOAD_TS = dt.datetime(2027, 1, 1)
 
 
 def run_insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_fields(read_reports(spark, data_dir, FIELD_REPORTS))
+    clean = clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS)))
     return key_defaults(clean, read_table(spark, data_dir, FIELD_STORE), INSERT_DEFAULTS_LOAD_TS)
 
 
@@ -287,7 +294,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
     if arrived is None:
         return table.read().select(*FIELD_STORE_COLUMNS)
     arrived = min(arrived, load_ts)
-    typed = checkpointed(typed_field_rows(clean_fields(lines)))
+    typed = checkpointed(typed_field_rows(clean_fields(distinct_lines(lines))))
     flagged = constraint_violations(typed)
     quarantine.append(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")

@@ -58,13 +58,21 @@ def latest_series_values(kept: DataFrame) -> DataFrame:
 
 def price_batch(kept: DataFrame, series_id: str = BENCHMARK_SERIES) -> DataFrame:
     """price_date and price_usd (2 places) from the last delivery of each month."""
-    rows = latest_series_values(kept).where(F.col("series_id") == series_id)
+    return price_rows(latest_series_values(kept), series_id)
+
+
+def price_rows(latest: DataFrame, series_id: str = BENCHMARK_SERIES) -> DataFrame:
+    rows = latest.where(F.col("series_id") == series_id)
     return rows.select(F.col("period").alias("price_date"), to_decimal("value", 10, 2).alias("price_usd"), "value")
 
 
 def national_batch(kept: DataFrame) -> DataFrame:
     """country_code, production_month and production_kbd (2 places) from every PR.<cc>.M series."""
-    rows = latest_series_values(kept).where(F.col("series_id").rlike(NATIONAL_PATTERN))
+    return national_rows(latest_series_values(kept))
+
+
+def national_rows(latest: DataFrame) -> DataFrame:
+    rows = latest.where(F.col("series_id").rlike(NATIONAL_PATTERN))
     return rows.select(
         F.regexp_extract("series_id", NATIONAL_PATTERN, 1).alias("country_code"),
         F.col("period").alias("production_month"),
