@@ -81,14 +81,18 @@ def national_rows(latest: DataFrame) -> DataFrame:
     )
 
 
-def quota_batch(clean: DataFrame) -> DataFrame:
-    """One row per (country_code, quota_month): the last line wins, NULL measures included."""
-    typed = clean.select(
+def typed_quotas(clean: DataFrame) -> DataFrame:
+    """Clean quota rows with measures at 2 places; the source measures are kept, to tell values that don't fit."""
+    return clean.select(
         "country_code", "quota_month", "line_id",
         to_decimal("quota_kbd", 10, 2).alias("quota_kbd"), to_decimal("actual_kbd", 10, 2).alias("actual_kbd"),
         F.col("quota_kbd").alias("_quota_source"), F.col("actual_kbd").alias("_actual_source"),
     )
-    return last_per_key(typed, ["country_code", "quota_month"], "line_id")
+
+
+def quota_batch(clean: DataFrame) -> DataFrame:
+    """One row per (country_code, quota_month): the last line wins, NULL measures included."""
+    return last_per_key(typed_quotas(clean), ["country_code", "quota_month"], "line_id")
 
 
 def monthly_production_price(national: DataFrame, prices: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:

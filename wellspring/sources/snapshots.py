@@ -134,8 +134,16 @@ class SnapshotTable:
         """A new version that adds the rows of ``df`` which the table lacks; earlier rows are not written again.
 
         Used for quarantines, which accumulate across loads and micro-batches;
-        appending the same rows twice (a replayed batch) changes nothing.
+        appending the same rows twice changes nothing. A micro-batch is known by ``stream_batch``: a replayed one is
+        skipped, so a stream adds its rows without reading those of earlier batches.
         """
+        last = self.latest()
+        if last is not None and stream_batch is not None:
+            if last.stream_batch is None or last.stream_batch < stream_batch:
+                folder = self._new_folder(last.version + 1)
+                df.write.mode("errorifexists").parquet(folder)
+                return self._record(last.version + 1, folder, "parquet", watermark, stream_batch, note, (*last.earlier, last.path))
+            return last
         current = self.read()
         if current is None:
             return self.commit(df.distinct(), stream_batch=stream_batch, watermark=watermark, note=note)
