@@ -174,6 +174,19 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert got[3]["text"] is None and got[4]["text"] == texts[3][1] and got[4]["entities"] == 0
 
 
+def test_dates_ranges_and_counts_stay(spark):
+    # numbers made up for the test
+    kept = "Meeting on 2021-04-17 at 12:30:45, 17.04.2021, 1990-2000, 12345678 times, ISBN 978-0-306-40615-7 or 9780306406157, 1,234,567.89"
+    personal = ["555.010.2030", "(555) 010-2030", "+44 20 7946 0958", "4111 1111 1111 1111", "4111111111111111", "2001:db8::8a2e:370:7334", "2001:db8:0:0:0:8a2e:370:7334"]
+    got = replace_personal_data(spark.createDataFrame([(1, kept), (2, "\n".join(personal))], "doc_id long, text string"), b"key").orderBy("doc_id").collect()
+    assert got[0]["text"] == kept and got[0]["entities"] == 0
+    made = got[1]["text"].split("\n")
+    assert got[1]["entities"] == len(personal) and not set(made) & set(personal)
+    for card in made[3:5]:
+        digits = [int(c) for c in card[::-1] if c != " "]
+        assert len(digits) == 16 and sum(d if i % 2 == 0 else sum(map(int, str(2 * d))) for i, d in enumerate(digits)) % 10 == 0
+
+
 def test_names_are_replaced_where_they_stand_without_title(spark):
     # names made up for the test
     text = "Berg came. Dr Anna Berg spoke to Mr Lee-Holt. Berg's talk, said HOLT, was long; Anna left the Bergen iceberg, berg@example.org."

@@ -7,6 +7,8 @@ spans and tokens.
 
 from __future__ import annotations
 
+import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +76,12 @@ def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with surrogates for personal data and secrets."""
-    return replace_personal_data(read_table(spark, data_dir, "documents"), key=b"wellspring")
+    """All documents with surrogates for personal data and secrets.
+
+    The secret key comes from ``SURROGATE_KEY``. Without it each run has its own, and nobody can repeat the surrogates.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key)
 
 
 def run_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

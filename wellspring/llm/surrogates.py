@@ -21,12 +21,18 @@ TITLES = {
     "Dr": "n", "Prof": "n",
 }
 
+# Cards have 13 to 19 digits, in groups of four if in any; ISBNs are none. Phone numbers have a country code, an area code in
+# brackets or the groups 3-3-4. Dates, ranges of years and plain counts have neither form.
+CARD = r"(?!97[89]\d{10}(?!\d))\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+IPV6 = r"(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+
 # In order of precedence where two kinds start at one place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
+    "ip": rf"(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d)|{IPV6}",
     "secret": r"(?<!\w)(?=[A-Za-z_-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA|xox[abp])[-_]?[A-Za-z0-9_-]{12,})(?!\w)",
-    "number": r"(?<![\w.,])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ -]?\d){6,18}(?![\w]|[.,]\d)",
+    "number": rf"(?<![\w.,+-])(?:{CARD}|{PHONE})(?![\w]|[.,-]\d)",
     "person": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?:[^\W\d_a-zа-я][^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я][^\W\d_]))?){{1,3}}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
@@ -57,10 +63,16 @@ def _cased(made: str, name: str) -> str:
     return made.upper() if name.isupper() and len(name) > 1 else made.capitalize()
 
 
+def _check_sum(number: str) -> int:
+    """What the digits of a card number add up to, modulo 10, every second one from the end doubled: 0 if it is valid."""
+    digits = [int(c) for c in reversed(number) if c.isdecimal()]
+    return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """A replacement of the same kind, script and format: digits for digits, letters of equal case for letters.
 
-    Country codes, separators and the domain's last part stay; each number of an IP address stays below 256.
+    Country codes, separators and the domain's last part stay, and so does the validity of a card number; each number of an IP address stays below 256.
     A person's entry is ``role:name`` with the role m, f or n (given name by gender of the title) or s (surname); name and
     surrogate are in lower case.
 
@@ -72,7 +84,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         role, _, name = value.partition(":")
         return _name(name, role, key, attempt)
     stream = _digits(key, kind, value, attempt)
-    if kind == "ip" and attempt >= TRIES:
+    if kind == "ip" and (attempt >= TRIES or ":" in value):
         return str(ipaddress.IPv6Address(b"\xfd" + bytes(islice(stream, 15))))
     if kind == "ip":
         return ".".join(str(next(stream)) for _ in range(4))
@@ -91,6 +103,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
             out.append(made.upper() if c.isupper() else made)
         else:
             out.append(c)
+    if kind == "number" and sum(map(str.isdecimal, value)) > 12 and not _check_sum(value):
+        out[-1] = str((int(out[-1]) - _check_sum("".join(out))) % 10)
     return "".join(out) + value[end:]
 
 
@@ -191,7 +205,7 @@ def _settled_attempts(found: DataFrame, key: bytes) -> DataFrame:
 
     role = F.when(F.col("kind") == "person", F.substring("entry", 1, 1)).otherwise("")
     state = found.select("kind", "entry", F.lit(0).alias("attempt"))
-    real = found.select(F.col("kind").alias("real_kind"), F.when(F.col("kind") == "person", F.substring("entry", 3, 1000)).otherwise(F.col("entry")).alias("real")).distinct()
+    real = found.select(F.col("kind").alias("real_kind"), F.when(F.col("kind") == "person", F.expr("substring(entry, 3)")).otherwise(F.col("entry")).alias("real")).distinct()
     while True:
         made = checkpointed(state.withColumn("made", make("kind", "entry", "attempt")).withColumn("role", role))
         turn = F.row_number().over(Window.partitionBy("kind", "role", "made").orderBy("attempt", F.xxhash64("entry"), "entry"))
@@ -206,7 +220,7 @@ def _settled_attempts(found: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, ``text`` with surrogates and ``entities`` (long), one row per document.
 
-    E-mail and IP addresses, phone, card and other numbers of seven digits or more, secrets, and names after a title (with
+    E-mail and IP addresses, phone and card numbers, secrets, and names after a title (with
     their other mentions in the same text) are replaced everywhere by values that depend on ``key`` and the original only. Over all documents, different originals
     of a kind have different surrogates, none of which is an original. Only originals whose first surrogate was
     taken need a lookup; all others are made where they stand.
