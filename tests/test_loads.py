@@ -113,6 +113,28 @@ def test_incremental_load_reads_only_new_lines_and_reruns_clean(spark):
     assert table.latest().version == version
 
 
+def test_a_load_writes_only_the_rows_that_it_changes(spark, monkeypatch):
+    months = [dt.date(2023, m, 1) for m in (1, 2, 3)]
+    stored = [(i, m, name, "Op", "G", Decimal("10.000"), None, None, None, "NUPRC", dt.datetime(2023, 5, 1))
+              for i, (m, name) in enumerate(((m, n) for m in months for n in ("Alder", "Birch", "Cedar")), start=1)]
+    table = _store_table(spark, stored)
+    # made-up lines of one month: a new value, the value that is stored already, and a new field
+    lines = [(1, "r", "2023-02", "Alder", "Op", "G", "12", None, None), (2, "r", "2023-02", "Birch", "Op", "G", "10", None, None), (3, "r", "2023-02", "Dogwood", "Op", "G", "5", None, None)]
+    clean = clean_fields(spark.createDataFrame(lines, FIELDS))
+    loads.load_fields(table, clean, dt.datetime(2024, 1, 1))
+    assert {r["field_name"] for r in spark.read.parquet(table.latest().path).collect()} == {"Alder", "Dogwood"}
+    after = {(r["production_month"], r["field_name"]): (r["id"], r["production_kbd"]) for r in table.read().collect()}
+    assert len(after) == table.read().count() == 10
+    assert after[months[1], "Alder"] == (4, Decimal("12.000")) and after[months[1], "Dogwood"] == (10, Decimal("5.000")) and after[months[0], "Alder"] == (1, Decimal("10.000"))
+    loads.load_fields(table, clean, dt.datetime(2024, 2, 1))
+    assert spark.read.parquet(table.latest().path).count() == 0
+    monkeypatch.setattr("wellspring.sources.snapshots.MOST_CHANGES", 2)
+    loads.load_fields(table, clean, dt.datetime(2024, 3, 1))
+    assert table.latest().earlier == () and spark.read.parquet(table.latest().path).count() == 10
+    again = SnapshotTable(spark, table.path.rsplit("/", 1)[0], table.name)  # read from the log
+    assert {(r["production_month"], r["field_name"]): (r["id"], r["production_kbd"]) for r in again.read().collect()} == after
+
+
 def test_a_future_dated_line_neither_blocks_later_arrivals_nor_undoes_them(spark):
     table = _store_table(spark, [])
     quarantine = SnapshotTable(spark, _warehouse(), "field_quarantine")

@@ -39,13 +39,13 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
     assert "isnotnull(nameplate_kbd" in scans[0].dataFilters().toString()
 
 
-def test_merge_joins_only_the_touched_months(spark, sf0001):
+def test_merge_reads_only_the_touched_months(spark, sf0001):
     from pyspark.sql import functions as F
 
-    from wellspring.operators.merge import split_by_touched
+    from wellspring.operators.merge import rows_touched
 
     store = spark.read.parquet(f"{sf0001}/field_store.parquet")
     winners = spark.createDataFrame([("2024-05-01",), ("2024-06-01",)], "m string").select(F.to_date("m").alias("production_month"))
-    inside, rest = split_by_touched(store, winners, "production_month")
-    assert {str(r[0]) for r in inside.select("production_month").distinct().collect()} == {"2024-05-01", "2024-06-01"}
-    assert inside.count() + rest.count() == store.count()
+    touched = rows_touched(store, winners, "production_month")
+    assert {str(r[0]) for r in touched.select("production_month").distinct().collect()} == {"2024-05-01", "2024-06-01"}
+    assert "In(production_month" in touched._jdf.queryExecution().executedPlan().toString()

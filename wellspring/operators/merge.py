@@ -30,10 +30,13 @@ def last_per_key(batch: DataFrame, key_cols: list[str], order_col: str) -> DataF
     )
 
 
-def split_by_touched(target: DataFrame, winners: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Split the target into rows whose ``column`` value the batch touches, and the rest."""
-    touched = checkpointed(winners.select(column).distinct())
-    return target.join(touched, column, "left_semi").select(*target.columns), target.join(touched, column, "left_anti").select(*target.columns)
+def rows_touched(target: DataFrame, winners: DataFrame, column: str) -> DataFrame:
+    """The target's rows whose ``column`` value occurs in the batch.
+
+    For a column with few values, such as the month: they are listed in the filter, so that it reaches the scan.
+    """
+    values = [r[0] for r in winners.select(column).distinct().collect()]  # one per month
+    return target.where(F.col(column).isin(values))
 
 
 def upsert(
@@ -46,7 +49,8 @@ def upsert(
     load_ts: dt.datetime,
     derived: dict[str, Callable[[], Column]] | None = None,
     order_col: str | None = None,
-    prune_on: str | None = None,
+    base_id: int | None = None,
+    only_changes: bool = False,
 ) -> DataFrame:
     """Merge ``winners`` (unique on ``key_cols``) into ``target``; returns target's columns.
 
@@ -55,20 +59,17 @@ def upsert(
     (such as shut-in) from the merged values of changed rows. With ``order_col``
     (held by both sides) an update applies only when the batch row is later than
     the stored one, which makes the result independent of batch boundaries.
-    With ``prune_on`` (a key column such as the month) only stored rows whose
-    value occurs in the batch take part in the join; the rest pass through
-    without a shuffle.
+    New ids follow ``base_id``, by default the largest id of ``target``. With
+    ``only_changes`` the result holds the new rows and those that the batch gives other values.
     """
-    base_id = max_id(target)
+    base_id = max_id(target) if base_id is None else base_id
     derived = derived or {}
     columns = target.columns
     tracked = [order_col] if order_col else []
     b = winners.select(*key_cols, *update_cols, *tracked).withColumn("_b", F.lit(True))
-    untouched = None
-    if prune_on:
-        target, untouched = split_by_touched(target, winners, prune_on)
     t = target.withColumn("_t", F.lit(True))
     j = t.alias("t").join(b.alias("b"), key_cols, "full_outer")
+    compared = [*update_cols, *tracked, *derived, "source"]
     has_t = F.coalesce(F.col("t._t"), F.lit(False))
     apply = F.coalesce(F.col("b._b"), F.lit(False))
     if order_col:
@@ -79,19 +80,17 @@ def upsert(
         *[picked[c].alias(c) if c in picked else F.col(f"t.{c}").alias(c) for c in columns if c not in key_cols],
         has_t.alias("_t"),
         apply.alias("_apply"),
+        F.struct(*[F.col(f"t.{c}").alias(c) for c in compared]).alias("_before"),
     )
     for name, expr in derived.items():
         merged = merged.withColumn(name, F.when(F.col("_apply"), expr()).otherwise(F.col(name)))
     merged = merged.withColumn("source", F.when(F.col("_apply"), F.lit(source)).otherwise(F.col("source")))
+    if only_changes:
+        same = F.struct(*compared).eqNullSafe(F.col("_before"))
+        merged = merged.where(~F.col("_t") | (F.col("_apply") & ~same))
     # Both the matched and the new rows come from this join: write it once to the
     # checkpoint folder so the batch and the target are each read a single time.
-    merged = checkpointed(merged)
+    merged = checkpointed(merged.drop("_apply", "_before"))
     existing = merged.where(F.col("_t")).select(*columns)
-    fresh = (
-        merged.where(~F.col("_t"))
-        .drop("id", "_t", "_apply")
-        .withColumn("created_at", F.lit(str(load_ts)).cast("timestamp_ntz"))
-    )
-    fresh = assign_dense_ids(fresh, key_cols, base_id).select(*columns)
-    merged_rows = existing.unionByName(fresh)
-    return merged_rows if untouched is None else merged_rows.unionByName(untouched.select(*columns))
+    fresh = merged.where(~F.col("_t")).drop("id", "_t").withColumn("created_at", F.lit(str(load_ts)).cast("timestamp_ntz"))
+    return existing.unionByName(assign_dense_ids(fresh, key_cols, base_id).select(*columns))

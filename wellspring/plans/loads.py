@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from wellspring.operators.field_cleaning import clean_fields, clean_quotas
-from wellspring.operators.merge import last_per_key, upsert
+from wellspring.operators.merge import last_per_key, rows_touched, upsert
 from wellspring.operators.series_cleaning import clean_series_lines, cleaning_audit
 from wellspring.operators.stored_rows import (
     FIELD_KEY,
@@ -158,27 +158,47 @@ def field_winners(typed: DataFrame) -> DataFrame:
     return last_per_key(typed.select(*cols), FIELD_KEY, "line_id")
 
 
-def merge_fields(target: DataFrame, winners: DataFrame, load_ts: dt.datetime, order_col: str | None = None) -> DataFrame:
-    """upsert of field winners: the six loaded columns replace stored ones, shut-in is recomputed."""
-    return upsert(
-        target,
+def change_fields(
+    table: SnapshotTable,
+    winners: DataFrame,
+    load_ts: dt.datetime,
+    *,
+    by_line: bool = False,
+    watermark: dt.datetime | None = None,
+    stream_batch: int | None = None,
+    note: str | None = None,
+) -> DataFrame:
+    """Upsert field winners: the loaded columns replace stored ones and shut-in is recomputed. Returns the changed rows.
+
+    Only the stored months that the batch touches are read, and only changed and new rows are written. With ``by_line``
+    the table keeps the line of each row, and only a later line replaces it, so the order of batches doesn't matter.
+    """
+    if by_line:
+        target, winners, order = with_line_order(table.read()), winners.withColumnRenamed("line_id", ORDER_COLUMN), ORDER_COLUMN
+    else:
+        target, winners, order = table.read(), winners.drop("line_id"), None
+    winners = checkpointed(winners)
+    changed = checkpointed(upsert(
+        rows_touched(target, winners, "production_month"),
         winners,
         key_cols=FIELD_KEY,
         update_cols=FIELD_UPDATE_COLUMNS,
         source=FIELD_SOURCE,
         load_ts=load_ts,
         derived={"shut_in_kbd": lambda: stored_shut_in(F.col("nameplate_kbd"), F.col("production_kbd"))},
-        order_col=order_col,
-        prune_on="production_month",
-    )
+        order_col=order,
+        base_id=table.largest("id"),
+        only_changes=True,
+    ))
+    table.change(changed, FIELD_KEY, watermark=watermark, stream_batch=stream_batch, note=note)
+    return changed
 
 
 def load_fields(table: SnapshotTable, clean: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Constraint check, then upsert, as one unit: any violation raises and nothing is written."""
     typed = checkpointed(typed_field_rows(clean))
     raise_on_violations(constraint_violations(typed), table.name)
-    merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), load_ts or now_utc())
-    table.commit(merged, watermark=table.latest().watermark, note="field load")
+    change_fields(table, field_winners(typed), load_ts or now_utc(), watermark=table.latest().watermark, note="field load")
     return table.read()
 
 
@@ -259,11 +279,10 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the typed batch into the stored field table (no constraint gate) and write a new snapshot."""
+    """Merge the typed batch into the stored field table (no constraint gate)."""
     table = _field_table(spark, data_dir, "upsert_fields")
     typed = checkpointed(typed_field_rows(clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS)))))
-    merged = merge_fields(table.read(), field_winners(typed).drop("line_id"), now_utc())
-    table.commit(merged, watermark=table.latest().watermark, note="upsert")
+    change_fields(table, field_winners(typed), now_utc(), watermark=table.latest().watermark, note="upsert")
     return table.read()
 
 
@@ -298,9 +317,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
     flagged = constraint_violations(typed)
     quarantine.append(flagged, watermark=arrived, note="flagged report lines")
     accepted = typed.join(flagged.select("line_id").distinct(), "line_id", "left_anti")
-    winners = field_winners(accepted).withColumnRenamed("line_id", ORDER_COLUMN)
-    merged = merge_fields(with_line_order(table.read()), winners, load_ts, order_col=ORDER_COLUMN)
-    table.commit(merged, watermark=arrived, note="incremental field load")
+    change_fields(table, field_winners(accepted), load_ts, by_line=True, watermark=arrived, note="incremental field load")
     return table.read().select(*FIELD_STORE_COLUMNS)
 
 

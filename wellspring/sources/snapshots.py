@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from wellspring.operators.ids import max_id
+from wellspring.operators.merge import last_per_key
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -27,8 +30,11 @@ COMMIT_SCHEMA = StructType(
         StructField("stream_batch", LongType(), True),
         StructField("note", StringType(), True),
         StructField("adds", BooleanType(), True),
+        StructField("key", StringType(), True),
     ]
 )
+CHANGED_IN = "_changed_in"  # version that wrote a changed row
+MOST_CHANGES = 20  # versions of changed rows before the table is written as a whole again
 
 
 def _is_missing_path(error: AnalysisException) -> bool:
@@ -44,6 +50,7 @@ class Commit:
     watermark: dt.datetime | None
     stream_batch: int | None
     earlier: tuple[str, ...] = ()  # folders whose rows this version adds to
+    key: tuple[str, ...] = ()  # columns by which later folders replace rows of earlier ones
 
 
 class SnapshotTable:
@@ -82,14 +89,27 @@ class SnapshotTable:
             whole = log.where("not coalesce(adds, false)").agg(F.max("version")).first()[0]
             rows = log.where((F.col("version") >= (whole or 0)) & (F.col("version") < c["version"])).orderBy("version").select("path").collect()  # one per commit
             earlier = tuple(r["path"] for r in rows)
-        self._known = Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"], earlier)
+        self._known = Commit(c["version"], c["path"], c["format"], c["watermark"], c["stream_batch"], earlier, tuple(c["key"].split(",")) if c["key"] else ())
         return self._known
 
     def read(self) -> DataFrame | None:
         commit = self.latest()
         if commit is None:
             return None
-        return self._read_paths([*commit.earlier, commit.path], commit.format)
+        if not commit.key:
+            return self._read_paths([*commit.earlier, commit.path], commit.format)
+        # Changes are few against the table: it is only filtered by their keys, and filters on key columns reach all scans.
+        key = list(commit.key)
+        whole = self._read_paths([commit.earlier[0]], commit.format)
+        changes = self.spark.read.option("mergeSchema", True).parquet(*commit.earlier[1:], commit.path)
+        newest = last_per_key(changes, key, CHANGED_IN).drop(CHANGED_IN)
+        kept = whole.join(newest.select(*key), key, "left_anti").select(*whole.columns)
+        return kept.unionByName(newest, allowMissingColumns=True)
+
+    def largest(self, column: str) -> int:
+        """The largest value that ``column`` has in the files of the latest version, replaced rows included."""
+        commit = self.latest()
+        return max(max_id(self._read_paths([path], commit.format), column) for path in (*commit.earlier, commit.path))
 
     def _read_paths(self, paths: list[str], file_format: str) -> DataFrame:
         if file_format == "csv":
@@ -152,12 +172,26 @@ class SnapshotTable:
         df.select(*current.columns).subtract(current).write.mode("errorifexists").parquet(folder)
         return self._record(before.version + 1, folder, "parquet", watermark, stream_batch, note, (*before.earlier, before.path))
 
+    def change(self, rows: DataFrame, key: list[str], *, stream_batch: int | None = None, watermark: dt.datetime | None = None, note: str | None = None) -> Commit:
+        """A new version in which ``rows``, unique on ``key``, replace those with the same key or come in addition.
+
+        Only ``rows`` are written, so a load costs what it changes. After ``MOST_CHANGES`` such versions the whole table is written once.
+        """
+        before = self.latest()
+        version = before.version + 1
+        folder = self._new_folder(version)
+        rows.withColumn(CHANGED_IN, F.lit(version)).repartitionByRange(*key).write.mode("errorifexists").parquet(folder)
+        commit = self._record(version, folder, "parquet", watermark, stream_batch, note, (*before.earlier, before.path), tuple(key))
+        if len(commit.earlier) > MOST_CHANGES:
+            return self.commit(self.read(), stream_batch=stream_batch, watermark=watermark, note="all changes so far")
+        return commit
+
     def _new_folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _record(self, version, path, file_format, watermark, stream_batch, note, earlier=()) -> Commit:
+    def _record(self, version, path, file_format, watermark, stream_batch, note, earlier=(), key=()) -> Commit:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(version, path, file_format, now, watermark, stream_batch, note, bool(earlier))]
+        row = [(version, path, file_format, now, watermark, stream_batch, note, bool(earlier), ",".join(key) or None)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._known = Commit(version, path, file_format, watermark, stream_batch, earlier)
+        self._known = Commit(version, path, file_format, watermark, stream_batch, earlier, key)
         return self._known
