@@ -1,6 +1,6 @@
 """Query name to runner, for tests that drive the library the way users do."""
 
-from wellspring.plans import change_views, cleaning_jobs, field_views, loads, operator_views, reporting_gaps, reports, series_history, series_views
+from wellspring.plans import change_views, cleaning_jobs, decline, field_views, loads, operator_views, outages, report_rescue, reporting_gaps, reports, series_history, series_views, store_audit
 from wellspring.sources import payload_jobs
 
 RUNNERS = {
@@ -49,4 +49,9 @@ RUNNERS = {
     "reporting_gaps": reporting_gaps.run_reporting_gaps,
     "price_lead_correlation": change_views.run_price_lead_correlation,
     "production_change_drivers": change_views.run_production_change_drivers,
+    "shut_in_causes": outages.run_shut_in_causes,
+    "outage_episodes": outages.run_outage_episodes,
+    "field_decline_rates": decline.run_field_decline_rates,
+    "stored_field_audit": store_audit.run_stored_field_audit,
+    "field_report_rescue": report_rescue.run_field_report_rescue,
 }

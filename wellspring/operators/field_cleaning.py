@@ -44,17 +44,17 @@ def staged_shut_in(nameplate, production):
     return F.when(nameplate.isNotNull() & production.isNotNull(), F.greatest(nameplate - production, F.lit(0.0)))
 
 
-def clean_fields(reports: DataFrame, production_range: tuple[float, float] = FIELD_PRODUCTION_RANGE, keep_file: bool = False) -> DataFrame:
+def clean_fields(reports: DataFrame, production_range: tuple[float, float] = FIELD_PRODUCTION_RANGE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed monthly field rows with staged shut-in; one row per surviving line, copies included.
 
-    With ``keep_file`` the rows also carry their ``report_file``.
+    The rows also carry the report columns named in ``keep``.
     """
     return (
         classify_field_lines(reports, production_range)
         .where(F.col("reason").isNull())
         .select(
             "line_id",
-            *(["report_file"] if keep_file else []),
+            *keep,
             F.col("_month").alias("production_month"),
             clean_name("field_name").alias("field_name"),
             clean_name("operator").alias("operator"),

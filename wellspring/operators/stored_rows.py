@@ -54,14 +54,15 @@ def distinct_lines(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(["line_id"])
 
 
-def typed_field_rows(clean: DataFrame) -> DataFrame:
-    """Clean field rows in stored types, one row per line_id; ``line_id`` is kept for ordering."""
+def typed_field_rows(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean field rows in stored types, one row per line_id; ``line_id`` is kept for ordering, and so are the columns named in ``keep``."""
     production = to_decimal("production_kbd", 10, 3)
     nameplate = to_decimal("nameplate_kbd", 10, 3)
     return (
         clean.dropDuplicates(["line_id"])
         .select(
             "line_id",
+            *keep,
             "production_month",
             "field_name",
             "operator",

@@ -175,7 +175,7 @@ def run_field_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.revision_audit(fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS), keep_file=True))
+    return fc.revision_audit(fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS), keep=("report_file",)))
 
 
 def clean_quotas_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,7 +227,7 @@ def run_load_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quotas(job_table(spark, data_dir, "load_quotas", "opec_quotas"), clean_quotas(read_reports(spark, data_dir, QUOTA_REPORTS)))
 
 
-def _field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
+def field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
     """The job's field table, started from the stored field table and anew whenever that changes."""
     store = table_path(data_dir, FIELD_STORE)
     return seeded_field_table(job_table(spark, data_dir, job, f"production_by_field/{content_state(spark, store)}"), store)
@@ -235,7 +235,7 @@ def _field_table(spark: SparkSession, data_dir: str, job: str) -> SnapshotTable:
 
 def run_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored field table after the load; unchanged when the batch breaks a constraint."""
-    table = _field_table(spark, data_dir, "load_fields")
+    table = field_table(spark, data_dir, "load_fields")
     try:
         return load_fields(table, clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS))))
     except ConstraintViolation as refused:
@@ -247,7 +247,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four datasets independently and report each stored table's row count."""
     job = "load_all"
     tables = {name: job_table(spark, data_dir, job, name) for name in TABLE_NAMES}
-    tables["production_by_field"] = _field_table(spark, data_dir, job)
+    tables["production_by_field"] = field_table(spark, data_dir, job)
     steps = [
         ("brent_prices", lambda: load_prices(tables["brent_prices"], _price_lines(spark, data_dir))),
         ("national_production", lambda: load_national(tables["national_production"], _national_lines(spark, data_dir))),
@@ -280,7 +280,7 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_upsert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed batch into the stored field table (no constraint gate)."""
-    table = _field_table(spark, data_dir, "upsert_fields")
+    table = field_table(spark, data_dir, "upsert_fields")
     typed = checkpointed(typed_field_rows(clean_fields(distinct_lines(read_reports(spark, data_dir, FIELD_REPORTS)))))
     change_fields(table, field_winners(typed), now_utc(), watermark=table.latest().watermark, note="upsert")
     return table.read()
@@ -322,7 +322,7 @@ def incremental_field_load(table: SnapshotTable, reports: DataFrame, quarantine:
 
 
 def run_incremental_field_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _field_table(spark, data_dir, "incremental_field_load")
+    table = field_table(spark, data_dir, "incremental_field_load")
     quarantine = job_table(spark, data_dir, "incremental_field_load", "field_quarantine")
     return incremental_field_load(table, read_table(spark, data_dir, FIELD_REPORTS), quarantine)
 
