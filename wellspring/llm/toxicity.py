@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,9 +13,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.session import checkpointed
+
 SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 PIECE = 5  # bytes of a term
-TRAINING_DOCUMENTS = 5_000  # labelled documents fitted at most, half of them toxic where there are as many
+TRAINING_DOCUMENTS = 8_000  # labelled documents fitted at most, half of them toxic where there are as many
 
 
 def hashed_terms(word: bytes) -> list[int]:
@@ -33,10 +36,26 @@ def _words(text: bytes | None) -> set[bytes]:
 
 def _document_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        terms = [np.array(list({h for word in _words(text) for h in hashed_terms(word)}), np.uint32).tobytes() for text in batch["text"]]
+        terms = [np.array(list({h for word in _words(text) for h in hashed_terms(word)}), np.int64) for text in batch["text"]]
         yield pd.DataFrame({"toxic": batch["toxic"], "terms": terms})
 
 
+def informative_terms(documents: DataFrame, least: int = 5) -> DataFrame:
+    """The terms in at least ``least`` documents whose share of documents differs between the classes.
+
+    It must differ more than that of the luckiest of as many random terms would.
+    """
+    size = {r["toxic"]: r["count"] for r in documents.groupBy("toxic").count().collect()}  # two classes
+    n_toxic, n_clean = max(1, size.get(1, 0)), max(1, size.get(0, 0))
+    counts = documents.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("in_toxic"))
+    counts = checkpointed(counts)
+    luckiest = math.sqrt(2 * math.log(max(2, counts.count())))
+    share = F.least(F.col("seen") / (n_toxic + n_clean), F.lit(1 - 1e-9))
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    difference = F.abs(F.col("in_toxic") / n_toxic - (F.col("seen") - F.col("in_toxic")) / n_clean)
+    return counts.where((F.col("seen") >= least) & (difference >= error * luckiest)).select("term")
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """log-odds = bias + sum of the terms' weights + sum over pairs of terms of the product of their factors."""
@@ -53,31 +72,21 @@ class FactorizationMachine:
         return float(self.bias + self.weights[at].sum() + 0.5 * (total @ total - np.einsum("ij,ij->", v, v)))
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 8, least: int = 5, epochs: int = 30, rate: float = 0.05, decay: float = 1e-4, seed: int = 3) -> FactorizationMachine:
+def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, rate: float = 0.05, decay: float = 1e-4, seed: int = 3) -> FactorizationMachine:
     """Fit on sets of hashed terms by mini-batches of AdaGrad steps.
 
-    Terms in fewer than ``least`` documents get no weight, nor do those whose share of documents differs
-    between the classes no more than the luckiest of as many random terms would. Both classes count alike, so a
-    score of one half separates them however rare toxic documents are. With documents of one class only, nothing is
-    learned and all scores are one half.
+    Both classes count alike, so a score of one half separates them however rare toxic documents are. With documents
+    of one class only, nothing is learned and all scores are one half.
     """
     if len(np.unique(labels)) < 2:
         return FactorizationMachine(np.empty(0, np.uint32), 0.0, np.empty(0), np.empty((0, rank)))
     lengths = np.fromiter(map(len, documents), np.int64, len(documents))
     flat = np.concatenate([*documents, np.empty(0, np.uint32)])
-    found, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    found, place = np.unique(flat, return_inverse=True)
     toxic = labels == 1
-    in_toxic = np.bincount(at, np.repeat(toxic, lengths), len(found))
-    n_toxic, n_clean = max(1, toxic.sum()), max(1, (~toxic).sum())
-    share = np.minimum(seen / max(1, len(documents)), 1 - 1e-9)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    difference = np.abs(in_toxic / n_toxic - (seen - in_toxic) / n_clean)
-    keep = (seen >= least) & (difference >= error * np.sqrt(2 * np.log(max(2, len(found)))))
-    place = np.where(keep, np.cumsum(keep) - 1, -1)[at]
-    owner = np.repeat(np.arange(len(documents)), lengths)[place >= 0]
-    place = place[place >= 0]
-    starts = np.searchsorted(owner, np.arange(len(documents) + 1))
-    n = int(keep.sum())
+    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    n = len(found)
     rng = np.random.default_rng(seed)
     w, v, bias = np.zeros(n), rng.normal(0, 0.01, (n, rank)), 0.0
     gw, gv, gb = np.full(n, 1e-8), np.full((n, rank), 1e-8), 1e-8
@@ -104,7 +113,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 8, least: i
             w[used] -= rate * dw / np.sqrt(gw[used])
             v[used] -= rate * dv / np.sqrt(gv[used])
             bias -= rate * error.sum() / gb**0.5
-    return FactorizationMachine(found[keep], bias, w, v)
+    return FactorizationMachine(found, bias, w, v)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -117,6 +126,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     The sample is fixed: of each class, the documents with the smallest hashed ids. Labels other than
     0 and 1 and labels without a document are ignored. Without labels of both classes all scores are one half.
+    Only the informative terms of each document reach the driver, however long the texts are.
     """
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").where(~held_out("labelled"))
     known = known.distinct().withColumn("turn", F.xxhash64("labelled", F.lit(5)))
@@ -125,7 +135,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
         part = known.where(F.col("toxic") == label).orderBy("turn", "labelled").limit(documents // 2)
         sample = part if sample is None else sample.union(part)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
-    found = rows.select("toxic", "text").mapInPandas(_document_terms, "toxic int, terms binary").collect()
+    # Its terms are counted, then chosen: the texts are read and hashed once.
+    terms = checkpointed(rows.select("toxic", "text").mapInPandas(_document_terms, "toxic int, terms array<long>"))
+    chosen = np.array([row["term"] for row in informative_terms(terms).collect()], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def only_chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [np.intersect1d(found, shared.value).astype(np.uint32).tobytes() for found in batch["terms"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "terms": kept})
+
+    found = terms.mapInPandas(only_chosen, "toxic int, terms binary").collect()
+    # In a fixed order, so that the same documents give the same model however they are spread over tasks.
+    found.sort(key=lambda row: (row["toxic"], bytes(row["terms"])))
     return fit([np.frombuffer(row["terms"], np.uint32) for row in found], np.array([row["toxic"] for row in found], np.int64))
 
 
