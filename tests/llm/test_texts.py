@@ -161,6 +161,14 @@ def test_licences_are_found_exactly_and_with_errors(spark):
     assert got[3]["labels"] == "" and got[4]["n_words"] == 0 and got[4]["first_word"] is None and got[5]["labels"] == "apache"
 
 
+def test_a_misspelt_notice_right_before_others_has_its_own_span(spark):
+    # misspelt on purpose
+    texts = [(1, "gnu general pulbic license gnu general public license gnu genral public licence"), (2, "x gnu general pulbic license " * 300)]
+    got = {r["doc_id"]: r["spans"] for r in scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), phrases={}).collect()}
+    assert [(s["first_word"], s["last_word"]) for s in got[1] if s["label"] == "gpl"] == [(0, 3), (4, 7), (8, 11)]
+    assert len({s["first_word"] for s in got[2]}) == 300
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     # personal data made up for the test
     texts = [(1, "Write to ann.lee@example.org or +1 (555) 010-2030."), (2, "ann.lee@example.org, 10.1.2.3\nMs. Ann Lee met Mr LEE"), (3, None), (4, "no data, 1,234 and 3.14")]

@@ -46,7 +46,7 @@ class Notice:
         self.label, self.errors, self.size = label, errors, len(text)
         cuts = [round(i * len(text) / (errors + 1)) for i in range(errors + 2)]
         self.seeds = [(text[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rf"(?b)(?<= )(?:{regex.escape(text, literal_spaces=True)}){{e<={errors}}}(?= )".encode())
+        self.pattern = regex.compile(rf"(?e)(?<= )(?:{regex.escape(text, literal_spaces=True)}){{e<={errors}}}(?= )".encode())
 
     def windows(self, words: bytes) -> Iterator[tuple[int, int]]:
         """Disjoint stretches of the text that hold every possible match."""
