@@ -52,3 +52,8 @@ def test_half_up_ratio_breaks_ties_away_from_zero(spark):
     df = spark.createDataFrame([(2325, 100), (-2325, 100), (1, 3), (2, 3), (5, 0), (None, 4)], "a long, b long")
     got = [r[0] for r in df.select(half_up_ratio(F.col("a"), F.col("b"), 1)).collect()]
     assert got == [23.3, -23.3, 0.3, 0.7, None, None]
+
+
+def test_a_month_text_is_parsed_by_one_pattern(spark):
+    plan = spark.createDataFrame([("04/2021",)], "s string").select(normalize_month("s").alias("month"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_to_date") == 1

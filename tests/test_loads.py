@@ -182,3 +182,16 @@ def test_views_register_by_name(spark, sf0001):
     names = register_views(spark, sf0001)
     assert load_view(spark, "v_national_shut_in_monthly").count() == spark.sql("SELECT * FROM v_national_shut_in_monthly").count() > 0
     assert len(names) == 6
+
+
+def test_key_defaults_read_the_batch_once(spark, tmp_path):
+    from wellspring.operators.stored_rows import FIELD_STORE_SCHEMA, key_defaults
+
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    made = dt.datetime(2024, 3, 1)
+    store = spark.createDataFrame([(7, jan, "Test 1", None, None, None, None, None, None, "MANUAL", made)], FIELD_STORE_SCHEMA)
+    spark.createDataFrame([(jan, "Test 1"), (feb, "Test 1"), (feb, "Test 1")], "production_month date, field_name string").write.parquet(f"{tmp_path}/batch")
+    got = key_defaults(spark.read.parquet(f"{tmp_path}/batch"), store, dt.datetime(2027, 1, 1))
+    assert got.inputFiles() == []  # the result no longer depends on the batch's files
+    rows = sorted((r["production_month"], r["is_new"], r["id"], r["created_at"], r["source"]) for r in got.collect())
+    assert rows == [(jan, False, 7, made, "NUPRC"), (feb, True, 8, dt.datetime(2027, 1, 1), "NUPRC")]
