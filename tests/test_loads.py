@@ -195,3 +195,18 @@ def test_key_defaults_read_the_batch_once(spark, tmp_path):
     assert got.inputFiles() == []  # the result no longer depends on the batch's files
     rows = sorted((r["production_month"], r["is_new"], r["id"], r["created_at"], r["source"]) for r in got.collect())
     assert rows == [(jan, False, 7, made, "NUPRC"), (feb, True, 8, dt.datetime(2027, 1, 1), "NUPRC")]
+
+
+def test_upsert_cleans_the_lines_in_one_pass(spark, tmp_path, monkeypatch):
+    from wellspring.operators.stored_rows import FIELD_STORE_SCHEMA
+
+    # Made-up report lines; the later one of the month wins.
+    columns = "line_id long, report_file string, received_at timestamp_ntz, production_month string, field_name string, operator string, crude_grade string, production_kbd string, nameplate_kbd string, shut_in_reason string"
+    lines = [(i, "r.csv", dt.datetime(2024, 2, i), "2024-01", "Test 1", "Op", "Sweet", str(i), "20", None) for i in (1, 2, 2)]
+    spark.createDataFrame(lines, columns).write.parquet(f"{tmp_path}/field_reports.parquet")
+    spark.createDataFrame([], FIELD_STORE_SCHEMA).write.parquet(f"{tmp_path}/field_store.parquet")
+    written = []
+    monkeypatch.setattr(loads, "checkpointed", lambda df: written.append(df.columns) or df.checkpoint())
+    stored = loads.run_upsert_fields(spark, str(tmp_path)).collect()
+    assert [(r["production_kbd"], r["shut_in_kbd"]) for r in stored] == [(Decimal("2.000"), Decimal("18.000"))]
+    assert len(written) == 1  # only the last line per key is kept between steps
