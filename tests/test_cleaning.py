@@ -73,6 +73,15 @@ def test_clean_fields_and_rejects_partition_the_lines(spark):
     assert len(clean) + len(rejects) == reports.count()
 
 
+def _parsings(df) -> int:
+    """How often the optimised plan parses a report month."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("[yyyy-MM-dd'T'HH:mm:ss]")
+
+
+def test_each_line_is_parsed_once(spark):
+    assert _parsings(fc.clean_fields(spark.createDataFrame(_field_rows(), FIELDS))) == 1
+
+
 def test_field_revisions_counts_copies_once(spark):
     rows = [(1, "r", "2023-01", "F", "O", "G", "10", None, None), (1, "r", "2023-01", "F", "O", "G", "10", None, None),
             (5, "r", "2023-01", "f ", "O", "G", "12.5", None, None), (9, "r", "2023-02", "F", "O", "G", "3", None, None)]
