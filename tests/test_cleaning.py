@@ -9,6 +9,7 @@ import pytest
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import MissingColumns, require_columns
+from wellspring.operators.stored_rows import distinct_lines, typed_tables
 
 SERIES = "line_id long, file_name string, series_id string, period string, value string"
 
@@ -82,6 +83,13 @@ def test_each_line_is_parsed_once(spark):
     assert _parsings(fc.clean_fields(spark.createDataFrame(_field_rows(), FIELDS))) == 1
 
 
+def test_typed_rows_are_freed_of_copies_once(spark):
+    reports = spark.createDataFrame(_field_rows(), FIELDS)
+    typed = typed_tables(fc.clean_fields(distinct_lines(reports)))
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [line_id") == 1
+    assert sorted(r["line_id"] for r in typed.collect()) == [1, 6]
+
+
 def test_field_revisions_counts_copies_once(spark):
     rows = [(1, "r", "2023-01", "F", "O", "G", "10", None, None), (1, "r", "2023-01", "F", "O", "G", "10", None, None),
             (5, "r", "2023-01", "f ", "O", "G", "12.5", None, None), (9, "r", "2023-02", "F", "O", "G", "3", None, None)]

@@ -17,7 +17,7 @@ from wellspring.functions.text import clean_name, clean_reason_staged, clean_rea
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import MissingColumns, REQUIRED_COLUMNS, missing_columns, normalize_headers
-from wellspring.operators.stored_rows import constraint_violations, distinct_lines, shut_in_both, typed_field_rows, typed_tables
+from wellspring.operators.stored_rows import constraint_violations, distinct_lines, shut_in_both, typed_columns, typed_tables
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
@@ -203,7 +203,7 @@ def run_shut_in_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraint_violations(typed_field_rows(distinct_fields_plan(spark, data_dir)))
+    return constraint_violations(typed_columns(distinct_fields_plan(spark, data_dir)))
 
 
 CLEAN_FIELDS_SCHEMA = (
