@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import MissingColumns, require_columns
 from wellspring.operators.stored_rows import distinct_lines, typed_tables
+from wellspring.plans.operator_views import report_lateness
 
 SERIES = "line_id long, file_name string, series_id string, period string, value string"
 
@@ -90,6 +92,11 @@ def test_typed_rows_are_freed_of_copies_once(spark):
     assert sorted(r["line_id"] for r in typed.collect()) == [1, 6]
 
 
+def test_report_lateness_parses_months_once(spark):
+    reports = spark.createDataFrame(_field_rows(), FIELDS).withColumn("received_at", F.lit("2023-06-01").cast("timestamp_ntz"))
+    assert _parsings(report_lateness(reports)) == 1
+
+
 def test_field_revisions_counts_copies_once(spark):
     rows = [(1, "r", "2023-01", "F", "O", "G", "10", None, None), (1, "r", "2023-01", "F", "O", "G", "10", None, None),
             (5, "r", "2023-01", "f ", "O", "G", "12.5", None, None), (9, "r", "2023-02", "F", "O", "G", "3", None, None)]

@@ -45,9 +45,10 @@ def operator_share_monthly(store: DataFrame) -> DataFrame:
 
 def report_lateness(reports: DataFrame, late_after: int = LATE_AFTER_MONTHS) -> DataFrame:
     """Per cleaned operator: lines with a parseable month, and how many months after it they arrived."""
-    month = normalize_month("production_month")
-    lag = (F.year("received_at") * 12 + F.month("received_at")) - (F.year(month) * 12 + F.month(month))
-    lines = reports.select(clean_name("operator").alias("operator"), lag.alias("lag")).where(F.col("lag").isNotNull())
+    # The month comes out of a one-row array; otherwise Spark would parse it again wherever it is used.
+    dated = reports.select("operator", "received_at", F.explode(F.array(normalize_month("production_month"))).alias("month"))
+    lag = (F.year("received_at") * 12 + F.month("received_at")) - (F.year("month") * 12 + F.month("month"))
+    lines = dated.select(clean_name("operator").alias("operator"), lag.alias("lag")).where(F.col("lag").isNotNull())
     quantiles = F.percentile_approx("lag", [0.5, 0.9], PERCENTILE_ACCURACY)
     return lines.groupBy("operator").agg(
         F.count(F.lit(1)).alias("lines"),
