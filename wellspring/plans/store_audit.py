@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators.field_cleaning import clean_fields
-from wellspring.operators.stored_rows import FIELD_KEY, FIELD_UPDATE_COLUMNS, constraint_violations, distinct_lines, typed_field_rows
+from wellspring.operators.stored_rows import FIELD_KEY, FIELD_UPDATE_COLUMNS, constraint_violations, distinct_lines, typed_columns
 from wellspring.plans.loads import field_winners
 from wellspring.session import checkpointed
 from wellspring.sources.tables import FIELD_REPORTS, FIELD_STORE, read_reports, read_table
@@ -21,7 +21,7 @@ def stored_field_audit(reports: DataFrame, store: DataFrame) -> DataFrame:
     """
     loaded = store.agg(F.max("created_at")).first()[0]
     due = reports.where(F.col("received_at") <= F.lit(loaded and str(loaded)).cast("timestamp_ntz"))
-    typed = checkpointed(typed_field_rows(clean_fields(distinct_lines(due))))
+    typed = checkpointed(typed_columns(clean_fields(distinct_lines(due))))
     accepted = typed.join(constraint_violations(typed).select("line_id").distinct(), "line_id", "left_anti")
     pairs = field_winners(accepted).alias("due").join(store.alias("stored"), FIELD_KEY, "left")
     missing = F.col("stored.id").isNull()
