@@ -49,3 +49,11 @@ def test_merge_reads_only_the_touched_months(spark, sf0001):
     touched = rows_touched(store, winners, "production_month")
     assert {str(r[0]) for r in touched.select("production_month").distinct().collect()} == {"2024-05-01", "2024-06-01"}
     assert "In(production_month" in touched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rescue_compares_only_lines_of_rescued_field_months(spark, sf0001):
+    from wellspring.plans.report_rescue import with_latest
+
+    reports = spark.read.parquet(f"{sf0001}/field_reports.parquet")
+    rescued = spark.createDataFrame([(1, None, "Alder")], "line_id long, production_month date, field_name string")
+    assert "LeftSemi" in _plan(with_latest(rescued, reports))
