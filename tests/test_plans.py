@@ -51,6 +51,18 @@ def test_merge_reads_only_the_touched_months(spark, sf0001):
     assert "In(production_month" in touched._jdf.queryExecution().executedPlan().toString()
 
 
+def test_revision_audit_sorts_lines_once_and_counts_copies_once(spark, sf0001):
+    import datetime as dt
+
+    from wellspring.operators.field_cleaning import revision_audit
+
+    assert "Join" not in _plan(RUNNERS["revision_audit"](spark, sf0001))
+    month = dt.date(2024, 5, 1)
+    rows = [(1, "a", month, "Alder", 10.0), (1, "a", month, "Alder", 10.0), (2, "b", month, "Alder", 12.0), (2, "b", month, "Alder", 12.0), (3, "b", month, "Alder", 7.0), (4, "b", month, "Birch", 5.0)]
+    lines = spark.createDataFrame(rows, "line_id long, report_file string, production_month date, field_name string, production_kbd double")
+    assert {tuple(r) for r in revision_audit(lines).collect()} == {("a", 1, 0, None), ("b", 3, 2, -1.0)}
+
+
 def test_rescue_compares_only_lines_of_rescued_field_months(spark, sf0001):
     from wellspring.plans.report_rescue import with_latest
 

@@ -17,7 +17,7 @@ from wellspring.functions.text import clean_name, clean_reason_staged, clean_rea
 from wellspring.operators import field_cleaning as fc
 from wellspring.operators import series_cleaning as sc
 from wellspring.operators.headers import MissingColumns, REQUIRED_COLUMNS, missing_columns, normalize_headers
-from wellspring.operators.stored_rows import constraint_violations, distinct_lines, shut_in_both, typed_columns, typed_tables
+from wellspring.operators.stored_rows import constraint_violations, distinct_lines, shut_in_both, spread_lines, typed_columns, typed_tables
 from wellspring.session import checkpointed, warehouse_path
 from wellspring.sources.csv_files import write_csv_options
 from wellspring.sources.snapshots import SnapshotTable
@@ -175,7 +175,7 @@ def run_field_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.revision_audit(fc.clean_fields(read_reports(spark, data_dir, FIELD_REPORTS), keep=("report_file",)))
+    return fc.revision_audit(fc.clean_fields(spread_lines(read_reports(spark, data_dir, FIELD_REPORTS)), keep=("report_file",)))
 
 
 def clean_quotas_plan(spark: SparkSession, data_dir: str) -> DataFrame:
