@@ -51,6 +51,19 @@ def test_merge_reads_only_the_touched_months(spark, sf0001):
     assert "In(production_month" in touched._jdf.queryExecution().executedPlan().toString()
 
 
+def test_csv_sink_spreads_the_lines_of_one_file(spark, sf0001):
+    import os
+
+    from wellspring.plans.cleaning_jobs import run_csv_sink
+
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert os.path.isfile(f"{sf0001}/field_reports.parquet") and len(run_csv_sink(spark, sf0001).inputFiles()) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
 def test_revision_audit_sorts_lines_once_and_counts_copies_once(spark, sf0001):
     import datetime as dt
 

@@ -218,6 +218,6 @@ def run_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from wellspring.sources.csv_files import read_clean_csv
 
-    clean = clean_fields_plan(spark, data_dir)
+    clean = fc.clean_fields(spread_lines(read_reports(spark, data_dir, FIELD_REPORTS)))
     commit = _table(spark, data_dir, "clean_fields_export", "csv").commit(clean, csv_options=write_csv_options())
     return read_clean_csv(spark, commit.path, _parse_datatype_string(CLEAN_FIELDS_SCHEMA))
