@@ -64,6 +64,11 @@ def test_csv_sink_spreads_the_lines_of_one_file(spark, sf0001):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
 
 
+def test_reporting_gaps_sorts_once_and_holds_no_table_of_months(spark, sf0001):
+    plan = _plan(RUNNERS["reporting_gaps"](spark, sf0001))
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_revision_audit_sorts_lines_once_and_counts_copies_once(spark, sf0001):
     import datetime as dt
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions.text import clean_name, composed
 from wellspring.operators.field_cleaning import classify_field_lines
+from wellspring.operators.stored_rows import spread_lines
 from wellspring.sources.tables import FIELD_REPORTS, read_reports
 
 
@@ -16,22 +17,21 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
     ``months_rejected`` counts the run's months that were reported, but only with a missing, unreadable or implausible
     production. Names are composed first, so that both spellings of an accented letter are one field.
 
-    Lines are reduced to one row per field and month before the windows, which thus hold a field's months at most.
+    All windows share one sort, in which the usable lines of a month come first. It spills, so that memory doesn't grow
+    with the number of fields as tables of their months would.
     """
-    lines = classify_field_lines(reports.withColumn("field_name", composed("field_name")))
+    lines = classify_field_lines(spread_lines(reports).withColumn("field_name", composed("field_name")))
+    usable = F.col("reason").isNull()
     dropped = F.col("reason").isin("bad_production", "production_out_of_range")
-    months = (
-        lines.where(F.col("reason").isNull() | dropped)
-        .groupBy(clean_name("field_name").alias("field_name"), F.col("_month").alias("month"))
-        .agg(F.bool_or(F.col("reason").isNull()).alias("usable"))
-    )
-    so_far = Window.partitionBy("field_name").orderBy("month")
-    after = months.withColumn("last_usable", F.max(F.when(F.col("usable"), F.col("month"))).over(so_far))
-    stretches = after.where("last_usable is not null").groupBy("field_name", "last_usable").agg(F.count_if(~F.col("usable")).alias("months_rejected"))
-    following = stretches.withColumn("next_usable", F.lead("last_usable").over(Window.partitionBy("field_name").orderBy("last_usable")))
-    missing = F.months_between("next_usable", "last_usable").cast("long") - 1
+    reported = lines.where(usable | dropped).select(clean_name("field_name").alias("field_name"), F.col("_month").alias("month"), usable.alias("usable"))
+    in_order = Window.partitionBy("field_name").orderBy("month", F.desc("usable"))
+    months = reported.withColumn("before", F.lag("month").over(in_order)).where(~F.col("month").eqNullSafe(F.col("before")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    surviving = months.withColumn("rejected", F.count(F.when(~F.col("usable"), 1)).over(so_far)).where("usable")
+    following = surviving.withColumn("last_usable", F.lag("month").over(in_order)).withColumn("months_rejected", F.col("rejected") - F.lag("rejected").over(in_order))
+    missing = F.months_between("month", "last_usable").cast("long") - 1
     return following.where(missing > 0).select(
-        "field_name", F.add_months("last_usable", 1).alias("gap_start"), F.add_months("next_usable", -1).alias("gap_end"), missing.alias("months"), "months_rejected"
+        "field_name", F.add_months("last_usable", 1).alias("gap_start"), F.add_months("month", -1).alias("gap_end"), missing.alias("months"), "months_rejected"
     )
 
 
