@@ -69,6 +69,11 @@ def test_reporting_gaps_sorts_once_and_holds_no_table_of_months(spark, sf0001):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_decline_curves_need_one_shuffle(spark, sf0001):
+    plan = _plan(RUNNERS["field_decline_rates"](spark, sf0001))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Join" not in plan
+
+
 def test_revision_audit_sorts_lines_once_and_counts_copies_once(spark, sf0001):
     import datetime as dt
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.sources.tables import FIELD_STORE, read_table
@@ -13,13 +13,17 @@ def field_decline_rates(store: DataFrame) -> DataFrame:
 
     The curve is the least-squares line through the logarithm of production over the months since the peak, the latest month of
     largest production. Months without production are left out. With one month there is no curve: factor and forecast are NULL.
+
+    Rows are sorted once by field and month. Peak, curve and the count of months all follow that order, so memory holds one field at a time.
     """
     produced = store.where(F.col("production_kbd") > 0).select("field_name", "production_month", "production_kbd")
-    peaks = produced.groupBy("field_name").agg(F.max(F.struct("production_kbd", "production_month")).alias("peak"))
+    before = F.lag("production_month").over(Window.partitionBy("field_name").orderBy("production_month"))
+    months = produced.withColumn("new_month", ~F.col("production_month").eqNullSafe(before))
+    peaks = months.withColumn("peak", F.max(F.struct("production_kbd", "production_month")).over(Window.partitionBy("field_name")))
     month = F.months_between("production_month", "peak.production_month")
-    since = produced.join(peaks, "field_name").where(month >= 0).select("field_name", "peak", "production_month", month.alias("x"), F.ln(F.col("production_kbd").cast("double")).alias("y"))
+    since = peaks.where(month >= 0).select("field_name", "peak", "new_month", month.alias("x"), F.ln(F.col("production_kbd").cast("double")).alias("y"))
     curves = since.groupBy("field_name", "peak").agg(
-        F.count_distinct("production_month").alias("months_fitted"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("start"), F.max("x").alias("last")
+        F.count_if("new_month").alias("months_fitted"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("start"), F.max("x").alias("last")
     )
     fitted = F.col("months_fitted") > 1
     return curves.select(
