@@ -92,3 +92,19 @@ def test_rescue_compares_only_lines_of_rescued_field_months(spark, sf0001):
     reports = spark.read.parquet(f"{sf0001}/field_reports.parquet")
     rescued = spark.createDataFrame([(1, None, "Alder")], "line_id long, production_month date, field_name string")
     assert "LeftSemi" in _plan(with_latest(rescued, reports))
+
+
+def test_refused_field_load_stores_no_batch(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from wellspring.operators.stored_rows import FIELD_STORE_SCHEMA, ConstraintViolation
+    from wellspring.plans import loads
+    from wellspring.sources.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, str(tmp_path), "fields")
+    table.commit(spark.createDataFrame([], FIELD_STORE_SCHEMA))
+    monkeypatch.setattr(loads, "checkpointed", lambda df: pytest.fail("stored before the check"))
+    rows = [(1, dt.date(2024, 5, 1), "A" * 101, None, None, 1.0, None, None, "")]
+    clean = spark.createDataFrame(rows, "line_id long, production_month date, field_name string, operator string, crude_grade string, production_kbd double, nameplate_kbd double, shut_in_kbd double, shut_in_reason string")
+    with pytest.raises(ConstraintViolation, match="field_name too_long x1"):
+        loads.load_fields(table, clean)
